@@ -17,3 +17,15 @@ Layout:
 """
 
 __all__ = ["session"]
+
+import sys as _sys
+
+try:
+    # Ship this package's functions (pandas group functions, stateful
+    # processors) to Python workers by value, so executors need no copy of the
+    # package on their path.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.once import with_once
+
 # Declared order record; userId is text even when a producer writes a number.
 ORDER_SCHEMA = "ts BIGINT, orderId STRING, userId STRING, goodsId INT, price BIGINT, cityId INT"
 # Declared goods change; the removal flag is spelled ``isRemove`` or ``remove``.
@@ -18,8 +20,7 @@ def parse_orders(df: DataFrame, value_col: str = "value") -> DataFrame:
     ``city_id``; a missing or JSON-null field is null.
     """
     parsed = F.from_json(F.col(value_col), ORDER_SCHEMA)
-    return (df.where(F.col(value_col).isNotNull())
-            .withColumn("_o", parsed)
+    return (with_once(df.where(F.col(value_col).isNotNull()), _o=parsed)
             .select("*", F.col("_o.ts").alias("ts"), F.col("_o.orderId").alias("order_id"),
                     F.col("_o.userId").alias("user_id"), F.col("_o.goodsId").alias("goods_id"),
                     F.col("_o.price").alias("price"), F.col("_o.cityId").alias("city_id"))
@@ -33,8 +34,7 @@ def parse_orders_strict(df: DataFrame, value_col: str = "value") -> DataFrame:
     run stops before anything is written.
     """
     parsed = F.from_json(F.col(value_col), ORDER_SCHEMA, {"mode": "FAILFAST"})
-    return (df.where(F.col(value_col).isNotNull())
-            .withColumn("_o", parsed)
+    return (with_once(df.where(F.col(value_col).isNotNull()), _o=parsed)
             .withColumn("_o", F.when(F.col("_o").isNotNull(), F.col("_o"))
                         .otherwise(F.raise_error(F.concat(F.lit("malformed order message: "),
                                                           F.col(value_col)))))
@@ -50,7 +50,7 @@ def parse_goods(df: DataFrame, value_col: str = "value") -> DataFrame:
     ``removed`` is ``isRemove`` when present, else ``remove``, else false.
     """
     parsed = F.from_json(F.col(value_col), GOODS_SCHEMA)
-    return (df.withColumn("_g", parsed)
+    return (with_once(df, _g=parsed)
             .select("*", F.col("_g.goodsId").alias("goods_id"),
                     F.col("_g.goodsName").alias("goods_name"),
                     F.coalesce(F.col("_g.isRemove"), F.col("_g.remove"), F.lit(False)).alias("removed"))

@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.once import with_once
 from eventlens.functions.text import digits_to_long
 
 # Field names of the two sub-objects, in the producer's declaration order.
@@ -57,16 +58,14 @@ def parse_tracking(df: DataFrame, value_col: str = "value",
     basic = basic or BASIC_FIELDS
     props = props or PROPERTY_FIELDS
     value = F.col(value_col)
-    top = F.from_json(value, _TOP_SCHEMA, _JSON_OPTIONS)
-    out = df.withColumn("_top", top)
-    is_obj = out["_top"].isNotNull() & out["_top._corrupt_record"].isNull()
-    bp_ok = is_obj & _is_object(out["_top.basicProp"])
-    pr_ok = is_obj & _is_object(out["_top.properties"])
-    out = out.withColumn("_is_obj", is_obj).withColumn("_parts_ok", bp_ok & pr_ok)
-    out = out.withColumn(
-        "bp", F.when(bp_ok, F.from_json(out["_top.basicProp"], _struct_of_strings(basic))))
-    out = out.withColumn(
-        "pr", F.when(pr_ok, F.from_json(out["_top.properties"], _struct_of_strings(props))))
+    out = with_once(df, _top=F.from_json(value, _TOP_SCHEMA, _JSON_OPTIONS))
+    is_obj = F.col("_top").isNotNull() & F.col("_top._corrupt_record").isNull()
+    bp_ok = is_obj & _is_object(F.col("_top.basicProp"))
+    pr_ok = is_obj & _is_object(F.col("_top.properties"))
+    out = with_once(
+        out, _is_obj=is_obj, _parts_ok=bp_ok & pr_ok,
+        bp=F.when(bp_ok, F.from_json(F.col("_top.basicProp"), _struct_of_strings(basic))),
+        pr=F.when(pr_ok, F.from_json(F.col("_top.properties"), _struct_of_strings(props))))
     status = (
         F.when(value.isNull(), F.lit("null_message"))
         .when(~F.col("_is_obj"), F.lit("malformed"))

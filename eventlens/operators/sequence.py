@@ -127,8 +127,33 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                  carry: Sequence[str], split: Column) -> DataFrame:
-    """Each row with ``prev_<c>`` from the previous row of its key, and ``has_prev``."""
-    return keyed_scan(df, keys, order, split, carry=carry)
+    """Each row with ``prev_<c>`` from the previous row of its key, and ``has_prev``.
+
+    Join-free form of the two-level scan.  Inside each ``(key, slice)`` window
+    every row but the first takes ``lag``.  The first row of a slice takes the
+    last row of the key's previous non-empty slice: the first and last rows of
+    all slices (at most two per slice) form a small side table, ordered per
+    key by slice, where a plain ``lag`` reaches exactly that row.  The two
+    branches are unioned; both need the same columns, so they share one
+    exchange and the input is read and shuffled once.
+    """
+    keys = list(keys)
+    source_cols = list(df.columns)
+    d = df.withColumn("_slice", split)
+    w = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    d = (d.withColumn("_rn", F.row_number().over(w))
+         .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
+    for c in carry:
+        d = d.withColumn(f"_lag_{c}", F.lag(c).over(w))
+    inner = d.where(F.col("_rn") > 1).select(
+        *source_cols, F.lit(True).alias("has_prev"), *[F.col(f"_lag_{c}").alias(f"prev_{c}") for c in carry])
+    edges = d.where((F.col("_rn") == 1) | F.col("_is_last"))
+    wb = Window.partitionBy(*keys).orderBy("_slice", "_rn")
+    edges = edges.withColumn("_edge_prev", F.lag(F.struct(F.lit(1).alias("_m"), *carry)).over(wb))
+    firsts = edges.where(F.col("_rn") == 1).select(
+        *source_cols, F.col("_edge_prev").isNotNull().alias("has_prev"),
+        *[F.col(f"_edge_prev.{c}").alias(f"prev_{c}") for c in carry])
+    return inner.unionByName(firsts)
 
 
 def positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], split: Column,

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.sequence import keyed_scan
+from eventlens.operators.windows import spread_by
 
 
 def trailing_sum(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value: str, span: int,
@@ -45,6 +46,7 @@ def trailing_sum(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value: s
             .drop("_b", "_own", "_slice", "_sum", "_cnt", "_peer_sum", "_peer_cnt"))
 
 
+SEGMENTS_PER_CALL = 64
 EPISODE_SCHEMA = "key string, opened_line_id bigint, opened_ts bigint, rows bigint, total double"
 
 
@@ -95,5 +97,9 @@ def triggered_sums(df: DataFrame, horizon: int, threshold: float, slice_width: i
     fresh = (~F.col("has_prev") | (F.col("ts") - F.col("prev_ts") > F.lit(horizon))).cast("long")
     marked = prev.withColumn("_fresh", fresh).drop("has_prev", "prev_ts")
     seg = keyed_scan(marked, ["key"], order, split, sums={"seg": F.col("_fresh")})
-    rows = seg.select("key", "ts", "line_id", "amount", F.col("run_seg").alias("_segment"))
-    return rows.groupBy("key", "_segment").applyInPandas(_episodes_of(horizon, threshold), EPISODE_SCHEMA)
+    # Consecutive segments of a key may share one call: the walk over them is
+    # the same walk, so blocks of segments cut the per-call overhead exactly.
+    rows = seg.select("key", "ts", "line_id", "amount",
+                      F.floor(F.col("run_seg") / F.lit(SEGMENTS_PER_CALL)).alias("_block"))
+    return spread_by(rows, ["key", "_block"]).groupBy("key", "_block").applyInPandas(
+        _episodes_of(horizon, threshold), EPISODE_SCHEMA)

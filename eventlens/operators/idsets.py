@@ -122,13 +122,15 @@ def idset_equals(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
     return present.join(diff, list(keys), "left").select(*keys, F.col("_differs").isNull().alias("equal"))
 
 
-def idset_update(sets: DataFrame, changes: DataFrame, key: str, member: str, action: str, seq: str) -> DataFrame:
+def idset_update(sets: DataFrame | None, changes: DataFrame, key: str, member: str, action: str,
+                 seq: str) -> DataFrame:
     """Apply ``add``/``remove``/``clear`` changes in ``seq`` order to a set family.
 
     A ``clear`` empties its set at that point; for every member the last add or
     remove after the set's last clear decides.  Changes with a negative id, or
     with no id on an add or remove, are rejected.  Old members survive unless
-    their set was cleared or they were removed.
+    their set was cleared or they were removed.  ``sets=None`` starts from
+    empty sets.
     """
     act = F.lower(F.col(action))
     c = changes.withColumn("_act", act)
@@ -137,7 +139,11 @@ def idset_update(sets: DataFrame, changes: DataFrame, key: str, member: str, act
     edits = edits.join(clears, key, "left").where(F.col("_cleared_at").isNull() | (F.col(seq) > F.col("_cleared_at")))
     last = edits.groupBy(key, member).agg(F.max_by("_act", seq).alias("_last"))
     adds = idset_build(last.where(F.col("_last") == "add"), [key], member)
+    if sets is None:
+        return adds
     removes = idset_build(last.where(F.col("_last") == "remove"), [key], member)
+    if sets is None:
+        return adds
     kept = sets.join(clears.select(key), key, "left_anti")
     return idset_union(idset_difference(kept, removes, [key]), adds, [key])
 

@@ -159,9 +159,18 @@ def window_apply(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame]
 
     This is the one window operator that needs a group's rows together, so it
     runs as ``applyInPandas`` with Arrow batches; prefer the aggregate forms
-    when the function is a combination of built-in aggregates.
+    when the function is a combination of built-in aggregates.  The rows are
+    hash-partitioned by the keys into the configured number of shuffle
+    partitions first, which the grouping reuses; an explicit count also keeps
+    adaptive execution from merging small inputs into a single Python task.
     """
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    return spread_by(df, keys).groupBy(*keys).applyInPandas(fn, schema)
+
+
+def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition by ``keys`` into ``spark.sql.shuffle.partitions`` partitions."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
 
 
 def ordered_concat(value: Column, seq: Column, prefix: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.tracking import parse_tracking
-from eventlens.operators.idsets import (IDX, WORD, empty_family, idset_build, idset_cardinality, idset_contains,
+from eventlens.operators.idsets import (IDX, WORD, idset_build, idset_cardinality, idset_contains,
                                         idset_intersect, idset_members, idset_stats, idset_update, idset_xor)
 from eventlens.plans.tracking import track_msgs
 from eventlens.sources.tables import read_table
@@ -94,7 +94,7 @@ def cohort_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_family(spark: SparkSession, folder: str) -> DataFrame:
     """Final segment bitmaps after applying the whole change log to empty sets."""
-    return idset_update(empty_family(spark, "set_key"), cohort_changes(spark, folder),
+    return idset_update(None, cohort_changes(spark, folder),
                         "set_key", "member_id", "action", "change_id")
 
 

@@ -151,7 +151,7 @@ def class_student_concat(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("name_count"))
 
 
-WINDOW_SUMMARY_SCHEMA = ("class_name string, window_start timestamp, window_end timestamp, rows bigint, "
+WINDOW_SUMMARY_SCHEMA = ("class_name string, window_start bigint, window_end bigint, rows bigint, "
                          "median_score double, top_student string, top_score bigint")
 
 
@@ -160,20 +160,25 @@ def window_summary(pdf: pd.DataFrame) -> pd.DataFrame:
 
     The best student has the highest score, earliest arrival first on ties.
     """
-    ordered = pdf.sort_values(["score", "row_id"], ascending=[False, True])
-    best = ordered.iloc[0]
+    score = pdf["score"].to_numpy(dtype="int64")
+    best = int(np.lexsort((pdf["row_id"].to_numpy(), -score))[0])
     return pd.DataFrame({
-        "class_name": [best["class_name"]], "window_start": [best["window_start"]],
-        "window_end": [best["window_end"]], "rows": [len(pdf)],
-        "median_score": [float(np.median(pdf["score"].to_numpy(dtype="float64")))],
-        "top_student": [best["student"]], "top_score": [int(best["score"])],
+        "class_name": pdf["class_name"].iloc[:1].to_numpy(), "window_start": pdf["window_start"].iloc[:1].to_numpy(),
+        "window_end": pdf["window_end"].iloc[:1].to_numpy(), "rows": np.asarray([len(score)], dtype="int64"),
+        "median_score": np.asarray([np.median(score)], dtype="float64"),
+        "top_student": pdf["student"].iloc[best:best + 1].to_numpy(),
+        "top_score": np.asarray([score[best]], dtype="int64"),
     })
 
 
 def window_rows_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Per class and hourly window, hand all score rows to a user function and return its rows."""
-    rows = _hourly(score_rows(spark, folder)).select(*_WINDOW_KEYS, "row_id", "student", "score")
-    return window_apply(rows, _WINDOW_KEYS, window_summary, WINDOW_SUMMARY_SCHEMA)
+    rows = _hourly(score_rows(spark, folder)).select(
+        "class_name", F.unix_millis("window_start").alias("window_start"),
+        F.unix_millis("window_end").alias("window_end"), "row_id", "student", "score")
+    out = window_apply(rows, _WINDOW_KEYS, window_summary, WINDOW_SUMMARY_SCHEMA)
+    return (out.withColumn("window_start", F.timestamp_millis("window_start"))
+            .withColumn("window_end", F.timestamp_millis("window_end")))
 
 
 # ---------------------------------------------------------------- sessions

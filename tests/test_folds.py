@@ -83,3 +83,18 @@ def test_triggered_sums_match_fold(spark, sf001, odd):
             got = amounts.triggered_amount_sum(spark, folder, slice_ms=slice_ms)
             cols = got.columns
             assert_same_rows(cols, [tuple(r) for r in got.collect()], cols, expected, "episodes")
+
+
+def test_window_apply_matches_pandas(spark, sf001):
+    from eventlens.plans import scores
+    rows = scores.score_rows(spark, sf001).select("row_id", "class_name", "ts_ms", "student", "score").toPandas()
+    rows["ws"] = rows["ts_ms"] // 3_600_000
+    expected = set()
+    for (cls, ws), g in rows.groupby(["class_name", "ws"]):
+        g = g.sort_values(["score", "row_id"], ascending=[False, True])
+        expected.add((cls, int(ws), len(g), float(g["score"].median()), g["student"].iloc[0], int(g["score"].iloc[0])))
+    got = {(r["class_name"], int(r["window_start"].timestamp() // 3600) if r["window_start"].tzinfo else
+            int((r["window_start"] - __import__("datetime").datetime(1970, 1, 1)).total_seconds() // 3600),
+            r["rows"], r["median_score"], r["top_student"], r["top_score"])
+           for r in scores.window_rows_apply(spark, sf001).collect()}
+    assert got == expected

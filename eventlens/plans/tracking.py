@@ -15,14 +15,15 @@ from eventlens.functions.tracking import event_ms, parse_tracking
 from eventlens.functions.versions import is_downgrade
 from eventlens.operators.sequence import arrival_slice, previous_row
 from eventlens.operators.sessions import session_totals
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, spread_input
 
 ARRIVAL = ["arrived_at", "record_id"]
 TRACK_COLUMNS = ["record_id", "arrived_at", "msg_key", "value"]
 
 
 def track_msgs(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "track_msgs").select(*TRACK_COLUMNS)
+    """Raw tracking messages, spread over all cores before their JSON is parsed."""
+    return spread_input(read_table(spark, folder, "track_msgs").select(*TRACK_COLUMNS))
 
 
 # ---------------------------------------------------------------- ingest

@@ -17,3 +17,17 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazily read the parquet table ``name`` from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Expensive per-row work (JSON parsing) should use every core even when a
+    table arrives as a few large files or row groups; a round-robin
+    repartition does that.  A scan that is already split at least that finely
+    is returned unchanged, so large inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -97,7 +97,7 @@ class ExactWindowJob:
                  .agg(F.sum("_v").alias("value")))
         merged = (windows.unionByName(fresh).groupBy("window_start", "window_end", *self.groups)
                   .agg(F.sum("value").alias("value")))
-        top = rows.agg(F.max("ts_ms").alias("m")).first()["m"]
+        top = judged.agg(F.max("ts_ms").alias("m")).first()["m"]
         new_mark = max(v for v in (mark, top) if v is not None) if (mark is not None or top is not None) else None
         if new_mark is None:
             closed_cond = F.lit(False)

@@ -45,3 +45,13 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str, starting_offsets:
 def kafka_sink_options(servers: str, topic: str, checkpoint: str) -> dict[str, str]:
     """Options for writing ``key``/``value`` string columns to Kafka (at least once)."""
     return {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint}
+
+
+def start_kafka_sink(df: DataFrame, servers: str, topic: str, checkpoint: str,
+                     key_col: str = "key", value_col: str = "value"):
+    """Publish ``key``/``value`` string columns to a Kafka topic (at least once)."""
+    out = df.select(F.col(key_col).cast("string").alias("key"), F.col(value_col).cast("string").alias("value"))
+    writer = out.writeStream.format("kafka")
+    for key, value in kafka_sink_options(servers, topic, checkpoint).items():
+        writer = writer.option(key, value)
+    return writer.start()

@@ -30,14 +30,30 @@ def idset_build(df: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
             .agg(F.bit_or(_bit(member)).alias(WORD)))
 
 
+# Bit j of a position index p (0..63) is set exactly for the positions in mask j,
+# so the sum of set positions is the sum over j of 2^j * popcount(word & mask_j).
+_POSITION_MASKS = [
+    -0x5555555555555556,  # 0xAAAAAAAAAAAAAAAA: positions with bit 0 set
+    -0x3333333333333334,  # 0xCCCCCCCCCCCCCCCC: positions with bit 1 set
+    -0x0F0F0F0F0F0F0F10,  # 0xF0F0F0F0F0F0F0F0: positions with bit 2 set
+    -0x00FF00FF00FF0100,  # 0xFF00FF00FF00FF00: positions with bit 3 set
+    -0x0000FFFF00010000,  # 0xFFFF0000FFFF0000: positions with bit 4 set
+    -0x0000000100000000,  # 0xFFFFFFFF00000000: positions with bit 5 set
+]
+
+
 def _bit_positions_sum(word: Column) -> Column:
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"),
-                       lambda acc, i: acc + F.when(F.getbit(word, i) == 1, i.cast("long")).otherwise(F.lit(0).cast("long")))
+    total = F.lit(0).cast("long")
+    for j, mask in enumerate(_POSITION_MASKS):
+        total = total + F.lit(1 << j).cast("long") * F.bit_count(word.bitwiseAND(F.lit(mask).cast("long")))
+    return total
 
 
 def _highest_bit(word: Column) -> Column:
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(-1),
-                       lambda acc, i: F.when(F.getbit(word, i) == 1, i).otherwise(acc))
+    smeared = word
+    for shift in (1, 2, 4, 8, 16, 32):
+        smeared = smeared.bitwiseOR(F.shiftrightunsigned(smeared, shift))
+    return F.bit_count(smeared) - 1
 
 
 def _lowest_bit(word: Column) -> Column:

@@ -5,7 +5,7 @@ from tests.compare import assert_same_rows
 
 
 def _fold_pairs(rows, within):
-    """Reference walk: one waiting slot per order id, as the job describes it."""
+    """Plain walk: one waiting slot per order id, as the job describes it."""
     by_id = {}
     for r in rows:
         by_id.setdefault(r["order_id"], []).append(r)

@@ -44,15 +44,42 @@ def utc_day_of_ms(epoch_ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch_ms / F.lit(MS_PER_DAY)).cast("int"))
 
 
+def utc_wall_clock(epoch_ms: Column) -> Column:
+    """The UTC wall-clock time of an epoch-ms instant as a zone-less timestamp.
+
+    Built from the epoch day and the milliseconds into it, so no step consults
+    the session time zone.
+    """
+    day = F.date_from_unix_date(F.floor(epoch_ms / F.lit(MS_PER_DAY)).cast("int")).cast("timestamp_ntz")
+    return F.timestamp_add("MILLISECOND", F.pmod(epoch_ms, F.lit(MS_PER_DAY)), day)
+
+
+def utc_timestamp_text(epoch_ms: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSS`` of an epoch-ms instant in UTC, by arithmetic only.
+
+    No step goes through the session time zone, so wall-clock times that do
+    not exist in the session zone (daylight-saving gaps) still print as UTC.
+    """
+    day = F.date_from_unix_date(F.floor(epoch_ms / F.lit(MS_PER_DAY)).cast("int")).cast("string")
+    in_day = F.pmod(epoch_ms, F.lit(MS_PER_DAY))
+
+    def part(value: Column, width: int) -> Column:
+        return F.lpad(value.cast("string"), width, "0")
+
+    return F.concat(day, F.lit(" "), part(F.floor(in_day / 3_600_000), 2), F.lit(":"),
+                    part(F.floor(F.pmod(in_day, F.lit(3_600_000)) / 60_000), 2), F.lit(":"),
+                    part(F.floor(F.pmod(in_day, F.lit(60_000)) / 1000), 2), F.lit("."),
+                    part(F.pmod(in_day, F.lit(1000)), 3))
+
+
 def format_local(epoch_ms: Column, pattern: str, zone: str = "UTC") -> Column:
     """Format an epoch-ms instant with a datetime pattern in the given zone.
 
     Used for the ``HH``, ``yyyy-MM-dd HH:mm:ss`` and ``yyyyMMdd`` buckets.  The
-    instant is shifted from UTC into ``zone`` and then formatted as a zone-less
+    UTC wall-clock time is shifted into ``zone`` and formatted as a zone-less
     local time, so the session zone plays no part.
     """
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone),
-                               F.timestamp_millis(epoch_ms).cast("timestamp_ntz"))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(epoch_ms))
     return F.date_format(local, pattern)
 
 

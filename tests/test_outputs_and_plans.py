@@ -80,3 +80,19 @@ def test_text_lines_read_with_their_file(spark, scratch_dir):
     lines = read_lines(spark, f"{scratch_dir}/a.csv").collect()
     assert [r["line"] for r in lines] == ["1,2,3,pv,10", "", "1,2,3,buy,11"]
     assert all(r["file_name"].endswith("a.csv") for r in lines)
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, sf001):
+    from pathlib import Path
+
+    from tests.compare import assert_matches_sql
+    sql = (Path(__file__).resolve().parents[1] / "eventlens" / "plans" / "ranking_report.sql").read_text()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = behavior.ranking_report(spark, sf001).select("report")
+        assert_matches_sql(got, sf001, f"SELECT report FROM ({sql})", "report")
+        hours = {r["hour"] for r in tracking.flatten_tracking(spark, sf001).select("hour").collect()}
+        assert hours <= {f"{h:02d}" for h in range(24)} | {None}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -9,7 +9,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.sequence import keyed_scan
 from eventlens.operators.windows import spread_by
 
 
@@ -46,60 +45,134 @@ def trailing_sum(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value: s
             .drop("_b", "_own", "_slice", "_sum", "_cnt", "_peer_sum", "_peer_cnt"))
 
 
-SEGMENTS_PER_CALL = 64
 EPISODE_SCHEMA = "key string, opened_line_id bigint, opened_ts bigint, rows bigint, total double"
 
+_NONE = np.iinfo("int64").min
+_SUMMARY_SCHEMA = ("key string, _block bigint, skip_upto bigint, exit_ts bigint, exit_line_id bigint")
+_ENTRY_SCHEMA = "key string, _block bigint, enter_end bigint, enter_line_id bigint"
+_PART_SCHEMA = "key string, opened_line_id bigint, opened_ts bigint, rows bigint, total double"
 
-def _episodes_of(horizon: int, threshold: float):
+
+def _sorted_block(pdf: pd.DataFrame):
+    pdf = pdf.sort_values(["ts", "line_id"])
+    return (pdf["ts"].to_numpy(dtype="int64"), pdf["amount"].to_numpy(dtype="float64"),
+            pdf["line_id"].to_numpy(dtype="int64"))
+
+
+def _block_summary(horizon: int, threshold: float, width: int):
+    """Per (key, block): exit state for every possible entering state."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "line_id"])
-        ts = pdf["ts"].to_numpy(dtype="int64")
-        amount = pdf["amount"].to_numpy(dtype="float64")
-        ids = pdf["line_id"].to_numpy(dtype="int64")
-        openers = np.flatnonzero(amount < threshold)
-        out_ids, out_ts, out_rows, out_total = [], [], [], []
+        key, block = pdf["key"].iloc[0], int(pdf["_block"].iloc[0])
+        ts, amount, ids = _sorted_block(pdf)
+        cand = np.flatnonzero(amount < threshold)
+        ct, cid = ts[cand], ids[cand]
+        m = len(ct)
+        # next opener after an episode opened at candidate i: first candidate beyond its horizon
+        nxt = np.searchsorted(ct, ct + horizon, side="right")
+        hop = np.where(nxt < m, nxt, np.arange(m))
+        for _ in range(max(1, int(np.ceil(np.log2(m + 1))) + 1)):
+            hop = hop[hop]                       # pointer jumping: hop[i] -> last opener of i's chain
+        block_end = (block + 1) * width
+        block_start = block * width
+        # entering states: none (skip nothing), or an episode ending at e skips candidates with ts <= e
+        skips = [_NONE] + sorted(set(int(v) for v in ct[ct < block_start + horizon]))
+        rows = []
+        for skip in skips:
+            first = 0 if skip == _NONE else int(np.searchsorted(ct, skip, side="right"))
+            if first >= m:
+                rows.append((key, block, skip, None, None))
+                continue
+            last = int(hop[first])
+            crosses = ct[last] + horizon >= block_end
+            rows.append((key, block, skip, int(ct[last]) if crosses else None, int(cid[last]) if crosses else None))
+        return pd.DataFrame(rows, columns=["key", "_block", "skip_upto", "exit_ts", "exit_line_id"]).astype(
+            {"_block": "int64", "skip_upto": "int64", "exit_ts": "Int64", "exit_line_id": "Int64"})
+    return run
+
+
+def _compose(horizon: int, width: int):
+    """Per key: walk the block summaries in order and fix each block's entering state."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        key = pdf["key"].iloc[0]
+        out = []
+        end, opener = None, None
+        for block, table in pdf.sort_values(["_block", "skip_upto"]).groupby("_block", sort=True):
+            if end is not None and end < block * width:
+                end, opener = None, None
+            out.append((key, int(block), end, opener))
+            probe = _NONE if end is None else end
+            row = table[table["skip_upto"] <= probe].iloc[-1]
+            if pd.isna(row["exit_ts"]):
+                end, opener = None, None
+            else:
+                end, opener = int(row["exit_ts"]) + horizon, int(row["exit_line_id"])
+        return pd.DataFrame(out, columns=["key", "_block", "enter_end", "enter_line_id"]).astype(
+            {"_block": "int64", "enter_end": "Int64", "enter_line_id": "Int64"})
+    return run
+
+
+def _block_walk(horizon: int, threshold: float):
+    """Per (key, block) with its entering state: the carried part and the block's own episodes."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        key = pdf["key"].iloc[0]
+        enter_end, enter_id = pdf["enter_end"].iloc[0], pdf["enter_line_id"].iloc[0]
+        ts, amount, ids = _sorted_block(pdf)
+        parts = []
         i = 0
+        if not pd.isna(enter_end):
+            i = int(np.searchsorted(ts, int(enter_end), side="right"))
+            if i > 0:
+                parts.append((int(enter_id), None, i, float(amount[:i].sum())))
+        openers = np.flatnonzero(amount < threshold)
         while True:
-            j = np.searchsorted(openers, i)
+            j = int(np.searchsorted(openers, i))
             if j >= len(openers):
                 break
             o = int(openers[j])
             end = int(np.searchsorted(ts, ts[o] + horizon, side="right"))
-            out_ids.append(ids[o])
-            out_ts.append(ts[o])
-            out_rows.append(end - o)
-            out_total.append(float(amount[o:end].sum()))
+            parts.append((int(ids[o]), int(ts[o]), end - o, float(amount[o:end].sum())))
             i = end
         return pd.DataFrame({
-            "key": pd.Series([pdf["key"].iloc[0]] * len(out_ids), dtype="object"),
-            "opened_line_id": np.asarray(out_ids, dtype="int64"),
-            "opened_ts": np.asarray(out_ts, dtype="int64"),
-            "rows": np.asarray(out_rows, dtype="int64"),
-            "total": np.asarray(out_total, dtype="float64"),
+            "key": pd.Series([key] * len(parts), dtype="object"),
+            "opened_line_id": np.asarray([p[0] for p in parts], dtype="int64"),
+            "opened_ts": pd.array([p[1] for p in parts], dtype="Int64"),
+            "rows": np.asarray([p[2] for p in parts], dtype="int64"),
+            "total": np.asarray([p[3] for p in parts], dtype="float64"),
         })
     return run
 
 
-def triggered_sums(df: DataFrame, horizon: int, threshold: float, slice_width: int) -> DataFrame:
+def triggered_sums(df: DataFrame, horizon: int, threshold: float, block_width: int) -> DataFrame:
     """Episodes per ``key``: an amount under ``threshold`` opens one at ``t0`` when none is open.
 
     The episode takes every following row with ``ts <= t0 + horizon`` and is
-    closed by the first row beyond, which may open the next.  Episodes never
-    overlap, so the walk is sequential; it is cut into independent segments
-    wherever a key is silent for longer than ``horizon`` (no episode can span
-    such a gap).  Segments come from two split keyed scans, and each segment
-    is walked in pandas, jumping from episode to episode with binary search.
-    Input columns: ``key``, ``ts``, ``line_id``, ``amount``.
+    closed by the first row beyond, which may open the next; episodes never
+    overlap.  The walk is sequential, but it splits exactly by time blocks of
+    ``block_width`` (at least ``horizon``): an episode crosses at most one
+    block edge, and the only state a block inherits is when the episode
+    carried into it ends.
+
+    1. Per ``(key, block)`` a summary maps each possible entering state to the
+       block's exit state (its last opener, if that episode crosses the edge);
+       the last opener of every start is found by pointer jumping in numpy.
+    2. Per key, the summaries (a few rows per block) are folded in block order
+       to fix every block's entering state.
+    3. Per ``(key, block)`` the block is walked from its true entering state;
+       episode parts from the two sides of an edge are summed per opener.
+
+    Groups are bounded by a block of one key, however busy the key is.  Input
+    columns: ``key``, ``ts``, ``line_id``, ``amount``.
     """
-    order = ["ts", "line_id"]
-    split = F.floor(F.col("ts") / F.lit(slice_width))
-    prev = keyed_scan(df, ["key"], order, split, carry=["ts"])
-    fresh = (~F.col("has_prev") | (F.col("ts") - F.col("prev_ts") > F.lit(horizon))).cast("long")
-    marked = prev.withColumn("_fresh", fresh).drop("has_prev", "prev_ts")
-    seg = keyed_scan(marked, ["key"], order, split, sums={"seg": F.col("_fresh")})
-    # Consecutive segments of a key may share one call: the walk over them is
-    # the same walk, so blocks of segments cut the per-call overhead exactly.
-    rows = seg.select("key", "ts", "line_id", "amount",
-                      F.floor(F.col("run_seg") / F.lit(SEGMENTS_PER_CALL)).alias("_block"))
-    return spread_by(rows, ["key", "_block"]).groupBy("key", "_block").applyInPandas(
-        _episodes_of(horizon, threshold), EPISODE_SCHEMA)
+    if block_width < horizon:
+        raise ValueError("block_width must be at least horizon")
+    rows = df.withColumn("_block", F.floor(F.col("ts") / F.lit(block_width)).cast("long"))
+    keys = ["key", "_block"]
+    summary = spread_by(rows, keys).groupBy(*keys).applyInPandas(
+        _block_summary(horizon, threshold, block_width), _SUMMARY_SCHEMA)
+    entering = spread_by(summary, ["key"]).groupBy("key").applyInPandas(
+        _compose(horizon, block_width), _ENTRY_SCHEMA)
+    walked = (spread_by(rows.join(entering, keys, "left"), keys).groupBy(*keys)
+              .applyInPandas(_block_walk(horizon, threshold), _PART_SCHEMA))
+    return (walked.groupBy("key", "opened_line_id")
+            .agg(F.max("opened_ts").alias("opened_ts"), F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+            .select("key", "opened_line_id", "opened_ts", "rows", "total"))

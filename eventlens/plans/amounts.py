@@ -56,7 +56,7 @@ def trailing_amount_sum(spark: SparkSession, folder: str, span_ms: int = 600_000
 
 
 def triggered_amount_sum(spark: SparkSession, folder: str, horizon_ms: int = 120_000,
-                         threshold: float = 100.0, slice_ms: int = HOUR_MS) -> DataFrame:
+                         threshold: float = 100.0, block_ms: int = 24 * HOUR_MS) -> DataFrame:
     """Per key, an amount under 100 opens a two-minute episode that sums every amount until it closes."""
     rows = amounts(spark, folder).select("key", "ts", "line_id", "amount")
-    return triggered_sums(rows, horizon_ms, threshold, slice_ms)
+    return triggered_sums(rows, horizon_ms, threshold, block_ms)

@@ -79,8 +79,8 @@ def test_triggered_sums_match_fold(spark, sf001, odd):
     for folder in (sf001, odd):
         rows = [r.asDict() for r in amounts.amounts(spark, folder).select("key", "ts", "line_id", "amount").collect()]
         expected = _fold_episodes(rows, 120_000, 100.0)
-        for slice_ms in (3_600_000, 60_000):
-            got = amounts.triggered_amount_sum(spark, folder, slice_ms=slice_ms)
+        for block_ms in (86_400_000, 3_600_000, 120_000):
+            got = amounts.triggered_amount_sum(spark, folder, block_ms=block_ms)
             cols = got.columns
             assert_same_rows(cols, [tuple(r) for r in got.collect()], cols, expected, "episodes")
 

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.windows import spread_by
+from eventlens.operators.windows import apply_buckets
 
 
 def trailing_sum(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value: str, span: int,
@@ -48,97 +48,129 @@ def trailing_sum(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value: s
 EPISODE_SCHEMA = "key string, opened_line_id bigint, opened_ts bigint, rows bigint, total double"
 
 _NONE = np.iinfo("int64").min
-_SUMMARY_SCHEMA = ("key string, _block bigint, skip_upto bigint, exit_ts bigint, exit_line_id bigint")
+_SUMMARY_SCHEMA = "key string, _block bigint, skip_upto bigint, exit_ts bigint, exit_line_id bigint"
 _ENTRY_SCHEMA = "key string, _block bigint, enter_end bigint, enter_line_id bigint"
 _PART_SCHEMA = "key string, opened_line_id bigint, opened_ts bigint, rows bigint, total double"
 
 
-def _sorted_block(pdf: pd.DataFrame):
-    pdf = pdf.sort_values(["ts", "line_id"])
-    return (pdf["ts"].to_numpy(dtype="int64"), pdf["amount"].to_numpy(dtype="float64"),
-            pdf["line_id"].to_numpy(dtype="int64"))
+def _groups(pdf: pd.DataFrame, keys: list[str], order: list[str]):
+    """Sort a bucket once and yield ``(first row, start, stop)`` for each group of ``keys``."""
+    pdf = pdf.sort_values(keys + order, kind="mergesort").reset_index(drop=True)
+    n = len(pdf)
+    change = np.zeros(n, dtype=bool)
+    if n:
+        change[0] = True
+        for k in keys:
+            col = pdf[k].to_numpy()
+            change[1:] |= col[1:] != col[:-1]
+    starts = np.flatnonzero(change)
+    stops = np.append(starts[1:], n)
+    return pdf, zip(starts.tolist(), stops.tolist())
 
 
-def _block_summary(horizon: int, threshold: float, width: int):
-    """Per (key, block): exit state for every possible entering state."""
+def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
+    return pd.DataFrame.from_records(rows, columns=columns) if rows else pd.DataFrame({c: [] for c in columns})
+
+
+def _block_summaries(horizon: int, threshold: float, width: int):
+    """Per (key, block): exit state (last opener crossing the edge) for every possible entering state."""
+    columns = ["key", "_block", "skip_upto", "exit_ts", "exit_line_id"]
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        key, block = pdf["key"].iloc[0], int(pdf["_block"].iloc[0])
-        ts, amount, ids = _sorted_block(pdf)
-        cand = np.flatnonzero(amount < threshold)
-        ct, cid = ts[cand], ids[cand]
-        m = len(ct)
-        # next opener after an episode opened at candidate i: first candidate beyond its horizon
-        nxt = np.searchsorted(ct, ct + horizon, side="right")
-        hop = np.where(nxt < m, nxt, np.arange(m))
-        for _ in range(max(1, int(np.ceil(np.log2(m + 1))) + 1)):
-            hop = hop[hop]                       # pointer jumping: hop[i] -> last opener of i's chain
-        block_end = (block + 1) * width
-        block_start = block * width
-        # entering states: none (skip nothing), or an episode ending at e skips candidates with ts <= e
-        skips = [_NONE] + sorted(set(int(v) for v in ct[ct < block_start + horizon]))
-        rows = []
-        for skip in skips:
-            first = 0 if skip == _NONE else int(np.searchsorted(ct, skip, side="right"))
-            if first >= m:
-                rows.append((key, block, skip, None, None))
-                continue
-            last = int(hop[first])
-            crosses = ct[last] + horizon >= block_end
-            rows.append((key, block, skip, int(ct[last]) if crosses else None, int(cid[last]) if crosses else None))
-        return pd.DataFrame(rows, columns=["key", "_block", "skip_upto", "exit_ts", "exit_line_id"]).astype(
-            {"_block": "int64", "skip_upto": "int64", "exit_ts": "Int64", "exit_line_id": "Int64"})
+        pdf, groups = _groups(pdf, ["key", "_block"], ["ts", "line_id"])
+        keys, blocks = pdf["key"].to_numpy(), pdf["_block"].to_numpy(dtype="int64")
+        ts_all, amount_all = pdf["ts"].to_numpy(dtype="int64"), pdf["amount"].to_numpy(dtype="float64")
+        ids_all = pdf["line_id"].to_numpy(dtype="int64")
+        out = []
+        for a, b in groups:
+            key, block = keys[a], int(blocks[a])
+            cand = np.flatnonzero(amount_all[a:b] < threshold)
+            ct, cid = ts_all[a:b][cand], ids_all[a:b][cand]
+            m = len(ct)
+            nxt = np.searchsorted(ct, ct + horizon, side="right")
+            hop = np.where(nxt < m, nxt, np.arange(m))
+            for _ in range(int(np.ceil(np.log2(m + 1))) + 1):
+                hop = hop[hop]            # pointer jumping: last opener of each start's chain
+            block_end = (block + 1) * width
+            skips = [_NONE] + sorted(set(ct[ct < block * width + horizon].tolist()))
+            for skip in skips:
+                first = 0 if skip == _NONE else int(np.searchsorted(ct, skip, side="right"))
+                if first >= m:
+                    out.append((key, block, skip, None, None))
+                    continue
+                last = int(hop[first])
+                if ct[last] + horizon >= block_end:
+                    out.append((key, block, skip, int(ct[last]), int(cid[last])))
+                else:
+                    out.append((key, block, skip, None, None))
+        return _frame(out, columns)
     return run
 
 
 def _compose(horizon: int, width: int):
-    """Per key: walk the block summaries in order and fix each block's entering state."""
+    """Per key: fold the block summaries in order, fixing each block's entering state."""
+    columns = ["key", "_block", "enter_end", "enter_line_id"]
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = pdf["key"].iloc[0]
+        pdf, groups = _groups(pdf, ["key"], ["_block", "skip_upto"])
+        keys, blocks = pdf["key"].to_numpy(), pdf["_block"].to_numpy(dtype="int64")
+        skips = pdf["skip_upto"].to_numpy(dtype="int64")
+        exit_ts, exit_id = pdf["exit_ts"].to_numpy(dtype="float64"), pdf["exit_line_id"].to_numpy(dtype="float64")
+        exit_ts_i = pdf["exit_ts"].astype("Int64").to_numpy(dtype="int64", na_value=0)
+        exit_id_i = pdf["exit_line_id"].astype("Int64").to_numpy(dtype="int64", na_value=0)
         out = []
-        end, opener = None, None
-        for block, table in pdf.sort_values(["_block", "skip_upto"]).groupby("_block", sort=True):
-            if end is not None and end < block * width:
-                end, opener = None, None
-            out.append((key, int(block), end, opener))
-            probe = _NONE if end is None else end
-            row = table[table["skip_upto"] <= probe].iloc[-1]
-            if pd.isna(row["exit_ts"]):
-                end, opener = None, None
-            else:
-                end, opener = int(row["exit_ts"]) + horizon, int(row["exit_line_id"])
-        return pd.DataFrame(out, columns=["key", "_block", "enter_end", "enter_line_id"]).astype(
-            {"_block": "int64", "enter_end": "Int64", "enter_line_id": "Int64"})
+        for a, b in groups:
+            end = opener = None
+            i = a
+            while i < b:
+                block = int(blocks[i])
+                j = i
+                while j < b and blocks[j] == block:
+                    j += 1
+                if end is not None and end < block * width:
+                    end = opener = None
+                out.append((keys[a], block, end, opener))
+                probe = _NONE if end is None else end
+                row = i + int(np.searchsorted(skips[i:j], probe, side="right")) - 1
+                if np.isnan(exit_ts[row]):
+                    end = opener = None
+                else:
+                    end, opener = int(exit_ts_i[row]) + horizon, int(exit_id_i[row])
+                i = j
+        return _frame(out, columns)
     return run
 
 
-def _block_walk(horizon: int, threshold: float):
-    """Per (key, block) with its entering state: the carried part and the block's own episodes."""
+def _block_walks(horizon: int, threshold: float):
+    """Per (key, block) from its entering state: the carried part and the block's own episodes."""
+    columns = ["key", "opened_line_id", "opened_ts", "rows", "total"]
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = pdf["key"].iloc[0]
-        enter_end, enter_id = pdf["enter_end"].iloc[0], pdf["enter_line_id"].iloc[0]
-        ts, amount, ids = _sorted_block(pdf)
-        parts = []
-        i = 0
-        if not pd.isna(enter_end):
-            i = int(np.searchsorted(ts, int(enter_end), side="right"))
-            if i > 0:
-                parts.append((int(enter_id), None, i, float(amount[:i].sum())))
-        openers = np.flatnonzero(amount < threshold)
-        while True:
-            j = int(np.searchsorted(openers, i))
-            if j >= len(openers):
-                break
-            o = int(openers[j])
-            end = int(np.searchsorted(ts, ts[o] + horizon, side="right"))
-            parts.append((int(ids[o]), int(ts[o]), end - o, float(amount[o:end].sum())))
-            i = end
-        return pd.DataFrame({
-            "key": pd.Series([key] * len(parts), dtype="object"),
-            "opened_line_id": np.asarray([p[0] for p in parts], dtype="int64"),
-            "opened_ts": pd.array([p[1] for p in parts], dtype="Int64"),
-            "rows": np.asarray([p[2] for p in parts], dtype="int64"),
-            "total": np.asarray([p[3] for p in parts], dtype="float64"),
-        })
+        pdf, groups = _groups(pdf, ["key", "_block"], ["ts", "line_id"])
+        keys = pdf["key"].to_numpy()
+        ts_all, amount_all = pdf["ts"].to_numpy(dtype="int64"), pdf["amount"].to_numpy(dtype="float64")
+        ids_all = pdf["line_id"].to_numpy(dtype="int64")
+        enter_end, enter_id = pdf["enter_end"].to_numpy(dtype="float64"), pdf["enter_line_id"].to_numpy(dtype="float64")
+        enter_end_i = pdf["enter_end"].astype("Int64").to_numpy(dtype="int64", na_value=0)
+        enter_id_i = pdf["enter_line_id"].astype("Int64").to_numpy(dtype="int64", na_value=0)
+        out = []
+        for a, b in groups:
+            ts, amount, ids = ts_all[a:b], amount_all[a:b], ids_all[a:b]
+            i = 0
+            if not np.isnan(enter_end[a]):
+                i = int(np.searchsorted(ts, enter_end_i[a], side="right"))
+                if i > 0:
+                    out.append((keys[a], int(enter_id_i[a]), None, i, float(amount[:i].sum())))
+            openers = np.flatnonzero(amount < threshold)
+            while True:
+                j = int(np.searchsorted(openers, i))
+                if j >= len(openers):
+                    break
+                o = int(openers[j])
+                end = int(np.searchsorted(ts, ts[o] + horizon, side="right"))
+                out.append((keys[a], int(ids[o]), int(ts[o]), end - o, float(amount[o:end].sum())))
+                i = end
+        return _frame(out, columns)
     return run
 
 
@@ -167,12 +199,10 @@ def triggered_sums(df: DataFrame, horizon: int, threshold: float, block_width: i
         raise ValueError("block_width must be at least horizon")
     rows = df.withColumn("_block", F.floor(F.col("ts") / F.lit(block_width)).cast("long"))
     keys = ["key", "_block"]
-    summary = spread_by(rows, keys).groupBy(*keys).applyInPandas(
-        _block_summary(horizon, threshold, block_width), _SUMMARY_SCHEMA)
-    entering = spread_by(summary, ["key"]).groupBy("key").applyInPandas(
-        _compose(horizon, block_width), _ENTRY_SCHEMA)
-    walked = (spread_by(rows.join(entering, keys, "left"), keys).groupBy(*keys)
-              .applyInPandas(_block_walk(horizon, threshold), _PART_SCHEMA))
+    summary = apply_buckets(rows, keys, _block_summaries(horizon, threshold, block_width), _SUMMARY_SCHEMA)
+    entering = apply_buckets(summary, ["key"], _compose(horizon, block_width), _ENTRY_SCHEMA)
+    walked = apply_buckets(rows.join(entering, keys, "left"), keys, _block_walks(horizon, threshold),
+                           _PART_SCHEMA)
     return (walked.groupBy("key", "opened_line_id")
             .agg(F.max("opened_ts").alias("opened_ts"), F.sum("rows").alias("rows"), F.sum("total").alias("total"))
             .select("key", "opened_line_id", "opened_ts", "rows", "total"))

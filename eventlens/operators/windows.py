@@ -164,7 +164,46 @@ def window_apply(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame]
     partitions first, which the grouping reuses; an explicit count also keeps
     adaptive execution from merging small inputs into a single Python task.
     """
-    return spread_by(df, keys).groupBy(*keys).applyInPandas(fn, schema)
+    return apply_per_group(df, keys, fn, schema)
+
+
+BUCKETS_PER_PARTITION = 4
+
+
+def apply_per_group(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+                    schema: str) -> DataFrame:
+    """Run ``fn`` on every group of ``keys``, many groups per Python call.
+
+    Spark pays a fixed cost per pandas group, which dominates when groups are
+    small.  Groups are therefore hashed into a few buckets per shuffle
+    partition; each call receives one bucket (about a quarter of a normal
+    partition) and loops over its groups in pandas.  A group still arrives
+    whole, so ``fn`` sees exactly the rows of one group.
+    """
+    keys = list(keys)
+    names = [f.name for f in df.sparkSession.createDataFrame([], schema).schema.fields]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [fn(group) for _, group in pdf.groupby(keys, sort=False, dropna=False)]
+        parts = [p for p in parts if len(p)]
+        if not parts:
+            return pd.DataFrame({c: [] for c in names})
+        return pd.concat(parts, ignore_index=True)[names]
+
+    return apply_buckets(df, keys, run, schema)
+
+
+def apply_buckets(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+                  schema: str) -> DataFrame:
+    """Hand ``fn`` whole buckets of groups: every group of ``keys`` lands in exactly one bucket.
+
+    ``fn`` receives a pandas frame holding complete groups (several of them)
+    and must handle each group on its own.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * BUCKETS_PER_PARTITION
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n)))
+    return bucketed.repartition(n, "_bucket").groupBy("_bucket").applyInPandas(
+        lambda pdf: fn(pdf.drop(columns=["_bucket"])), schema)
 
 
 def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:

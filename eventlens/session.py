@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for any zone-dependent formatting, and
 # adaptive execution so joins and shuffles are re-planned from runtime sizes
@@ -34,15 +36,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and lineage cuts.
+    """The shared folder for checkpoints and tables that cut lineage.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs that need durable intermediate state write below it; there is no
-    fallback to a machine-local folder.
+    That is the folder the cluster names in ``spark.checkpoint.dir`` (or the
+    context's checkpoint folder).  Where neither is set, the session's
+    warehouse serves, which every executor can reach as well; a machine-local
+    temporary folder never does.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table below :func:`checkpoint_root` and read it back.
+
+    Cuts the lineage in a way that survives lost executors, and forgets the
+    partitioning, so that later joins shuffle both sides and adaptive execution
+    can split their hot keys.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.llm.blocks import block_pairs, in_blocks
 from eventlens.llm.components import components
 from eventlens.llm.texts import free_name, raw, slices, words
 from eventlens.session import saved
@@ -30,6 +31,7 @@ from eventlens.session import saved
 # of pairs of similarity 0.2, as a passage in common gives, 3 in a thousand share one.
 BANDS, ROWS = 40, 6
 COORDINATES = BANDS * ROWS
+BUCKET_BLOCK = 1024  # members of a bucket that are held at a time, twice
 MOST_WORDS = 500_000  # word hashes that a worker keeps
 
 
@@ -139,20 +141,48 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return saved(held.mapInArrow(compare, "a long, b long, linked boolean"), "compared-pairs")
 
 
-def _own_shingles(texts: DataFrame, size: int) -> DataFrame:
-    """Of each text, how many of its shingles no other of ``texts`` has: ``id``, ``own``."""
+def _across_groups(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) that link different groups within a bucket.
 
-    def listed(batches):
+    Every two members of different groups are compared, on the hashes of their full
+    sets, inside the tasks; of the links found, those that join two more groups are returned.
+    """
+
+    def hashed(batches):
         hashes = WordHashes()
         for batch in slices(batches, "text"):
-            for doc, text in zip(batch.column("id"), batch.column("text")):
-                found = shingle_hashes(text.as_py(), size, hashes).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc.as_py())), pa.array(found)],
-                                                 ["id", "shingle"])
+            sets = [shingle_hashes(text.as_py(), size, hashes).tobytes() for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 
-    held = texts.mapInArrow(listed, "id long, shingle long")
-    alone = held.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("id").alias("id")).where("texts = 1")
-    return alone.groupBy("id").agg(F.count("*").alias("own"))
+    def compare(batches):
+        for one, two in block_pairs(batches, "bucket"):
+            ids, group = (np.concatenate([t.column(c).to_numpy() for t in (one, two) if t]) for c in ("id", "component"))
+            second = np.arange(len(ids)) >= one.num_rows
+            sets = [np.frombuffer(s, np.uint64) for t in (one, two) if t for s in t.column("shingles").to_pylist()]
+            counts = np.array([len(s) for s in sets])
+            known, flat = np.unique(np.concatenate(sets), return_inverse=True)
+            starts, mark = np.concatenate([[0], np.cumsum(counts)[:-1]]), np.zeros(len(known), np.int64)
+            groups, members_of = np.unique(group, return_counts=True)
+            largest, links = groups[members_of.argmax()], []
+            for i in np.flatnonzero(group != largest):  # all pairs but those within the largest group
+                mine = flat[starts[i]:starts[i] + counts[i]]
+                mark[mine] = 1
+                shared = np.add.reduceat(mark[flat], starts)
+                mark[mine] = 0
+                linked = 100 * shared >= percent * (counts + counts[i] - shared)
+                if two is not None:
+                    linked &= second != second[i]
+                for j in np.flatnonzero(linked & (group != group[i])):
+                    if group[j] != group[i]:
+                        links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                        group[group == group[j]] = group[i]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
+
+    sets = saved(texts.join(members.select("id").distinct(), "id", "left_semi")
+                 .mapInArrow(hashed, "id long, shingles binary"), "full-sets")
+    held = members.join(sets, "id").select("bucket", "id", "component", "shingles")
+    return in_blocks(saved(held, "unsettled-sets"), "bucket", BUCKET_BLOCK).mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id: str = "doc_id",
@@ -169,9 +199,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id
     then compared with one of them: in the first turn with a random one, in the second with the
     one that had most links so far.  That joins most groups without comparing
     all pairs.  Where members of a bucket are still apart, every pair of them from
-    different groups is compared, unless their sizes and the shingles that no
-    other of these documents has already rule a link out; so no link between
-    groups is lost.
+    different groups is compared, so no link between groups is lost.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("id"), raw(text).alias("text")).where("id is not null")
     sets = _sketched(source, shingle)
@@ -193,20 +221,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id
         apart = saved(apart.where("low < high").select("bucket", "lead", "lead_component"), "unsettled-buckets")
         open_members = grouped.join(apart, "bucket")
         if turn == "all pairs":
-            ids = open_members.select("id").distinct()
-            own = _own_shingles(texts.join(ids, "id", "left_semi"), shingle)
-            common = F.col("n") - F.coalesce("own", F.lit(0))
-            open_members = saved(open_members.join(saved(own, "own-shingles"), "id", "left")
-                                 .select("bucket", "id", "n", "component", common.alias("common")), "unsettled-members")
-            other = open_members.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "component", "common")))
-            most = F.least("common", "other_common")
-            pairs = open_members.join(other, "bucket").where(
-                (F.col("component") < F.col("other_component"))
-                & (100 * most >= percent * (F.col("n") + F.col("other_n") - most)))
-            pairs = pairs.select("id", F.col("other_id").alias("lead"))
+            pairs = _across_groups(saved(open_members.select("bucket", "id", "component"), "unsettled-members"),
+                                   texts, shingle, percent)
         else:
-            pairs = open_members.where("component != lead_component").select("id", "lead")
-        pairs = pairs.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
+            pairs = open_members.where("component != lead_component").select(
+                F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
+        pairs = pairs.distinct()
         if compared is not None:
             pairs = pairs.join(compared.select("a", "b"), ["a", "b"], "left_anti")
         new = _confirmed(saved(pairs, "candidate-pairs"), texts, shingle, percent)

@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.byte_pairs import decode_ids, encode_texts, read_ranks
+from eventlens.llm.licenses import scan_licenses
 from eventlens.llm.line_dedup import drop_repeated_lines
 from eventlens.llm.near_dedup import near_duplicates
 from eventlens.llm.packing import pack_sequences
@@ -84,3 +86,18 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that each embedding belongs to, at a cosine of 0.9."""
     return near_vectors(read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode all documents with a multilingual byte-level vocabulary and decode them again, as digests."""
+    ranks = read_ranks(spark, _vocabulary("byte_bpe_multi_50k.tiktoken"))
+    encoded = encode_texts(read_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(decode_ids("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, with the sentences that show it."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return scan_licenses(docs).select("doc_id", "licenses", "license_sentences")

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.blocks import block_pairs, in_blocks
 from eventlens.llm.components import components
 from eventlens.session import saved
 
@@ -99,32 +100,17 @@ def _compare(left, right, key: int, least: float, same: bool) -> Iterator[tuple[
 
 
 def _compare_lists(size: int, least: float):
-    """Compare the lists of a partition sorted by list and blocks; only one pair of blocks is held at a time."""
+    """Compare the lists of a partition; only one pair of blocks is held at a time."""
 
-    def blocks(batches):
-        held: pa.Table | None = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            keys = np.stack([held.column(c).to_numpy() for c in ("list", "one", "two")])
-            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-            for start, end in zip([0, *cuts[:-1]], cuts):
-                if end - start > 1:
-                    yield held.slice(start, end - start)
-            held = held.slice(cuts[-1]) if len(cuts) else held
-        if held is not None and held.num_rows > 1:
-            yield held
+    def side(table: pa.Table):
+        near = np.frombuffer(b"".join(table.column("near").to_pylist()), np.int32).reshape(table.num_rows, -1)
+        return table.column("id").to_numpy(), table.column("copies").to_numpy(), _matrix(table.column("unit"), size), near
 
     def compare(batches):
-        for table in blocks(batches):
-            table = table.combine_chunks()
-            ids, copies, mine, one, two = (table.column(c).to_numpy() for c in ("id", "copies", "block", "one", "two"))
-            units = np.frombuffer(b"".join(table.column("unit").to_pylist()), np.float64).reshape(-1, size)
-            near = np.frombuffer(b"".join(table.column("near").to_pylist()), np.int32).reshape(len(ids), -1)
-            sides = [tuple(x[mine == block] for x in (ids, copies, units, near)) for block in (one[0], two[0])]
-            for found in _compare(*sides, int(table.column("list")[0].as_py()), least, one[0] == two[0]):
-                some = found[2] < found[0]
-                some |= found[1] > 0
+        for one, two in block_pairs(batches, "list"):
+            key, left = one.column("list")[0].as_py() if one.num_rows else 0, side(one)
+            for found in _compare(left, left if two is None else side(two), key, least, two is None):
+                some = (found[2] < found[0]) | (found[1] > 0)
                 yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in found], ["id", "links", "root"])
 
     return compare
@@ -174,15 +160,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, vec_id: str = "vec_id",
         pivots = np.concatenate([pivots, np.zeros((2, pivots.shape[1]))])
 
     filed = saved(_described(distinct, pivots), "pivot-lists")
-    # Long lists are dealt into blocks, and each pair of blocks is compared on its own.
-    long = saved(filed.groupBy("list").count().where(F.col("count") > LIST_BLOCK)
-                 .select("list", F.ceil(F.col("count") / LIST_BLOCK).alias("blocks")), "long-lists")
-    blocks = F.coalesce("blocks", F.lit(1))
-    dealt = (filed.join(long, "list", "left").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-             .withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")}))
-    ordered = (dealt.select("list", "one", "two", "block", "id", "copies", "unit", "near")
-               .repartition("list", "one", "two").sortWithinPartitions("list", "one", "two"))
+    ordered = in_blocks(filed, "list", LIST_BLOCK)
     found = saved(ordered.mapInArrow(_compare_lists(max(size, 1), least), "id long, links long, root long"), "vector-links")
 
     groups = components(found.select("id", "root")).withColumnRenamed("node", "first")

@@ -34,50 +34,77 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        self.cache: dict[str, bytes] = {}
         self.line_end = self.whole(["\n"])[0]
         #: Byte-level vocabularies put the space before a word into its tokens; others only cut there.
-        self.keeps_space = bool(self.line_end)
+        self.space = " " if self.line_end else ""
+        self.folds_case = self.whole(["A"]) == self.whole(["a"])
+        self.first: dict[str, bytes] = {}  # ids of words that start a line
+        self.later = {} if self.space else self.first  # ids of words after a space, with that space
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """Ids as the tokenizer gives them, without the cache."""
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def _units(self, text: str) -> list[str] | None:
-        """The text's words, each with the space before it; null where white space is more than single spaces or line feeds.
-
-        The empty string stands for a line feed.
-        """
-        words = text.split()
-        if " ".join(words) != text.replace("\n", " "):
-            return None
-        if not self.keeps_space or not words:
-            return words
-        units = []
-        for line in text.split("\n"):
-            first, *rest = line.split(" ")
-            units.append(first)
-            units += [" " + word for word in rest]
-            units.append("")
-        units.pop()
-        return units
-
-    def _learn(self, units: set[str]) -> None:
-        """Put new words into the cache; what trails a word is encoded apart, so each stem is encoded once."""
-        cut = {unit: m.groups() for unit in units if (m := _WITH_TAIL.fullmatch(unit))}
-        new = list({part for unit in units for part in cut.get(unit, (unit,))} - self.cache.keys())
-        self.cache.update(zip(new, self.whole(new)))
-        self.cache.update((unit, self.cache[stem] + self.cache[tail]) for unit, (stem, tail) in cut.items())
+    def _stem(self, word: str) -> str:
+        return word.lower() if self.folds_case and "\u03a3" not in word else word  # capital sigma depends on its place
+
+    def _learn(self, new: set[str], cache: dict[str, bytes], space: str) -> None:
+        """Put new words into a cache; what trails a word is encoded apart, so each stem is encoded once."""
+        cut = {}
+        for word in new:
+            tail = None if word[-1].isalnum() else _WITH_TAIL.fullmatch(word)
+            cut[word] = (self._stem(tail[1]), tail[2]) if tail else (self._stem(word), "")
+        stems = list({stem for stem, _ in cut.values()} - cache.keys())
+        cache.update(zip(stems, self.whole([space + stem for stem in stems])))
+        tails = list({tail for _, tail in cut.values()})
+        ids = dict(zip(tails, self.whole(tails)))
+        cache.update([(word, cache[stem] + ids[tail]) for word, (stem, tail) in cut.items()])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self._units(text) for text in texts]
-        if len(self.cache) > MOST_CACHED:
-            self.cache = dict(islice(self.cache.items(), MOST_CACHED // 2))
-        self.cache[""] = self.line_end
-        self._learn(set().union(*(units for units in cut if units)) - self.cache.keys())
-        whole = iter(self.whole([text for text, units in zip(texts, cut) if units is None]))
-        return [next(whole) if units is None else b"".join([self.cache[unit] for unit in units]) for units in cut]
+        """Ids of each text.
+
+        Texts whose white space is more than single spaces and line feeds between words go to the tokenizer whole.
+        """
+        for cache in (self.first, self.later):
+            if len(cache) > MOST_CACHED:
+                kept = dict(islice(cache.items(), MOST_CACHED // 2))
+                cache.clear()
+                cache.update(kept)
+        found, odd, gaps = [], [], []
+        new_first, new_later = set(), set()
+        for text in texts:
+            words = text.split()
+            if " ".join(words) != text.replace("\n", " "):
+                odd.append(len(found))
+                found.append(text)
+                continue
+            ids, starts = list(map(self.later.get, words)), []
+            if self.space and words:
+                at = 0
+                for line in text.split("\n"):
+                    starts.append(at)
+                    ids[at] = self.first.get(words[at])
+                    at += line.count(" ") + 1
+                new_first.update(words[at] for at in starts if ids[at] is None)
+            if None in ids:
+                held, begins = [k for k, x in enumerate(ids) if x is None], set(starts)
+                new_later.update(words[k] for k in held if k not in begins)
+                gaps.append((ids, [(k, words[k], self.first if k in begins else self.later) for k in held]))
+            found.append((ids, starts[1:]))
+        self._learn(new_first, self.first, "")
+        self._learn(new_later, self.later, self.space)
+        for ids, held in gaps:
+            for k, word, cache in held:
+                ids[k] = cache[word]
+        for k, ids in zip(odd, self.whole([found[k] for k in odd])):
+            found[k] = ids
+        return [x if isinstance(x, bytes) else self._joined(*x) for x in found]
+
+    def _joined(self, ids: list[bytes], starts: list[int]) -> bytes:
+        for at in starts:
+            ids[at] = self.line_end + ids[at]
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=2)

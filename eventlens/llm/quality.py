@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -92,21 +93,23 @@ def _calibrate(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return w
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label", key: str = "doc_id",
+def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "label", key: str = "doc_id",
                 most: int = MOST_LABELLED) -> QualityModel:
-    """Learn from up to ``most`` labelled documents, chosen by a hash of ``key``.
+    """Learn from up to ``most`` documents that ``labels`` (``key`` and ``label``) marks, chosen by a hash of ``key``.
 
-    Rows whose label is neither 0 nor 1 are left out.  Every other document
-    teaches the dictionaries, the rest the calibration.  Without documents of
-    both labels in both halves, every text gets the share of good ones (half, if there are none).
+    Rows whose label is neither 0 nor 1 are left out; a key with both counts as good.
+    Every other document teaches the dictionaries, the rest the calibration.
+    Without documents of both labels in both halves, every text gets the share
+    of good ones (half, if there are none).
     """
-    spark = labelled.sparkSession
-    order = F.xxhash64(F.col(key)), F.col(key)
-    usable = labelled.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
-    chosen = usable.select(F.col(key).alias("chosen")).distinct().orderBy(F.xxhash64("chosen"), "chosen").limit(most)
-    ids = spark.createDataFrame(chosen.collect(), chosen.schema)  # at most ``most`` ids
-    rows = (usable.join(F.broadcast(ids), F.col(key) == F.col("chosen")).orderBy(*order)
-            .select(F.col(label).cast("int"), raw(text)).limit(most).collect())
+    spark = docs.sparkSession
+    usable = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
+    marked = usable.groupBy(F.col(key).alias("marked")).agg(F.max(label).cast("int").alias("value"))
+    chosen = marked.orderBy(F.xxhash64("marked"), "marked").limit(most)
+    # At most ``most`` rows go to the tasks, so the texts are read where they lie.
+    few = F.broadcast(spark.createDataFrame(chosen.collect(), chosen.schema))
+    rows = docs.join(few, F.col(key) == F.col("marked")).select("marked", "value", raw(text)).collect()
+    rows = [r[1:] for r in sorted(rows, key=lambda r: (crc32(str(r[0]).encode()), r[0], r[2] or b""))][:most]
     taught, held = rows[::2], rows[1::2]
     if any(len({r[0] for r in half}) < 2 for half in (taught, held)):
         share = sum(r[0] for r in rows) / len(rows) if rows else 0.5

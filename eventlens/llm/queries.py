@@ -63,7 +63,7 @@ def learned_quality(spark: SparkSession, sf_dir: str) -> QualityModel:
     """The quality model of these tables; a fifth of the documents, by the checksum of their id, is held out."""
     labels = read_table(spark, sf_dir, "labels").select(F.col("doc_id"), F.col("quality").alias("label"))
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return fit_quality(docs.join(labels.where(~held_out("doc_id")), "doc_id"))
+    return fit_quality(docs, labels.where(~held_out("doc_id")))
 
 
 def held_out(doc_id: str) -> Column:

@@ -14,6 +14,7 @@ from array import array
 from functools import lru_cache
 from itertools import islice
 
+import numpy as np
 from tokenizers import Tokenizer
 
 MOST_CACHED = 600_000  # words a worker keeps; the half that it met first, mostly frequent ones, outlives a clear-out
@@ -38,6 +39,9 @@ class TextEncoder:
         #: Byte-level vocabularies put the space before a word into its tokens; others only cut there.
         self.space = " " if self.line_end else ""
         self.folds_case = self.whole(["A"]) == self.whole(["a"])
+        ends = {i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")}
+        #: By id, whether it ends a word; null for vocabularies that don't mark that.
+        self.ends_word = np.isin(np.arange(max(ends) + 1), list(ends)) if ends and not self.space else None
         self.first: dict[str, bytes] = {}  # ids of words that start a line
         self.later = {} if self.space else self.first  # ids of words after a space, with that space
 
@@ -46,6 +50,19 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _each(self, words: list[str]) -> list[bytes]:
+        """Ids of each word.  Words of letters alone are encoded as one text where its ids show their ends."""
+        plain = [w for w in words if w.isalpha()] if self.ends_word is not None else []
+        ids = np.frombuffer(self.whole([" ".join(plain)])[0], np.uint32)
+        cuts = np.flatnonzero(self.ends_word[np.minimum(ids, len(self.ends_word) - 1)]) + 1 if len(ids) else []
+        if len(cuts) != len(plain) or not plain:
+            return self.whole(words)
+        held = ids.tobytes()
+        known = dict(zip(plain, (held[4 * a:4 * b] for a, b in zip([0, *cuts[:-1]], cuts))))
+        rest = [w for w in words if w not in known]
+        known.update(zip(rest, self.whole(rest)))
+        return [known[w] for w in words]
+
     def _stem(self, word: str) -> str:
         return word.lower() if self.folds_case and "\u03a3" not in word else word  # capital sigma depends on its place
 
@@ -56,7 +73,7 @@ class TextEncoder:
             tail = None if word[-1].isalnum() else _WITH_TAIL.fullmatch(word)
             cut[word] = (self._stem(tail[1]), tail[2]) if tail else (self._stem(word), "")
         stems = list({stem for stem, _ in cut.values()} - cache.keys())
-        cache.update(zip(stems, self.whole([space + stem for stem in stems])))
+        cache.update(zip(stems, self._each([space + stem for stem in stems])))
         tails = list({tail for _, tail in cut.values()})
         ids = dict(zip(tails, self.whole(tails)))
         cache.update([(word, cache[stem] + ids[tail]) for word, (stem, tail) in cut.items()])

@@ -86,3 +86,8 @@ def format_local(epoch_ms: Column, pattern: str, zone: str = "UTC") -> Column:
 def delimited(cols: list[Column], sep: str = ",") -> Column:
     """Join fields with ``sep``, unquoted, writing a null field as ``null``."""
     return F.concat_ws(sep, *[F.coalesce(c.cast("string"), F.lit("null")) for c in cols])
+
+
+def time_of_ms(ms: Column) -> Column:
+    """The timestamp of epoch milliseconds; null outside the years 1 to 9999."""
+    return F.when(ms.between(-62135596800000, 253402300799999), F.timestamp_millis(ms))

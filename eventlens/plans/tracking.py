@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.text import delimited, fill_unknown, utc_day, utc_hour
+from eventlens.functions.text import delimited, fill_unknown, time_of_ms, utc_day, utc_hour
 from eventlens.functions.tracking import event_ms, parse_tracking
 from eventlens.functions.versions import is_downgrade
 from eventlens.operators.sequence import arrival_slice, previous_row
@@ -79,7 +79,7 @@ def flatten(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
         "record_id", *(keep or []),
         F.col("bp.user_id").alias("user_id"),
         F.col("bp.event_code").alias("event_code"),
-        F.timestamp_millis(ms).alias("event_time"),
+        time_of_ms(ms).alias("event_time"),
         F.col("bp._date").alias("at_date"),
         utc_hour(ms).alias("hour"),
         F.col("pr._app_name").alias("app_id"),

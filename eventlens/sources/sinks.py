@@ -41,7 +41,9 @@ def read_batches(spark: SparkSession, base: str, schema: str) -> DataFrame:
     """
     try:
         return spark.read.parquet(base).drop("batch_id")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -28,7 +28,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,12 +70,9 @@ class ExactWindowJob:
 
     def _read_state(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, int | None]:
         if batch_id > 0:
-            try:
-                windows = spark.read.parquet(f"{self._state_path(batch_id - 1)}/windows")
-                mark = spark.read.parquet(f"{self._state_path(batch_id - 1)}/mark").first()
-                return windows, (mark["mark"] if mark is not None else None)
-            except AnalysisException:
-                pass
+            # Every batch writes its state; if it can't be read, the job must stop rather than lose open windows.
+            windows = spark.read.schema(self.state_schema).parquet(f"{self._state_path(batch_id - 1)}/windows")
+            return windows, spark.read.parquet(f"{self._state_path(batch_id - 1)}/mark").first()["mark"]
         return spark.createDataFrame([], self.state_schema), None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -110,9 +106,10 @@ class ExactWindowJob:
         write_batch(self.rank(merged.where("_closed").drop("_closed")), self.out_path, batch_id)
         judged.unpersist()
 
-    def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
+    def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        """Run over the present input and stop, or as ``trigger`` says, such as ``{"processingTime": "1 minute"}``."""
         return (stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True).start())
+                .trigger(**(trigger or {"availableNow": True})).start())
 
     def flush(self, spark: SparkSession, last_batch_id: int) -> None:
         """Emit every still-open window (end of a bounded input), as batch ``last_batch_id + 1``."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,10 +65,8 @@ class GoodsAsofJob:
 
     def _state(self, spark: SparkSession, batch_id: int) -> DataFrame:
         if batch_id > 0:
-            try:
-                return spark.read.parquet(f"{self.root}/state/v={batch_id - 1}")
-            except AnalysisException:
-                pass
+            # Every batch writes its state; if it can't be read, the job must stop rather than lose names.
+            return spark.read.schema(self.STATE_SCHEMA).parquet(f"{self.root}/state/v={batch_id - 1}")
         return spark.createDataFrame([], self.STATE_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -87,9 +84,10 @@ class GoodsAsofJob:
                                     "_keep")
         latest.write.mode("overwrite").parquet(f"{self.root}/state/v={batch_id}")
 
-    def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
+    def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        """Run over the present input and stop, or as ``trigger`` says, such as ``{"processingTime": "1 minute"}``."""
         return (stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True).start())
+                .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def order_match_stream(orders: DataFrame, within_s: int = 60, delay: str = "1 hour") -> DataFrame:

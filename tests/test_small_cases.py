@@ -3,7 +3,14 @@
 import json
 from datetime import datetime, timedelta, timezone
 
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
+from eventlens.functions.lines import parse_behavior
+from eventlens.functions.text import time_of_ms
 from eventlens.plans import amounts, behavior, cohorts, orders, scores, tracking
+from eventlens.streaming.orders import GoodsAsofJob
 
 BASE = 1_638_761_400_000  # epoch ms; every small time below is an offset from it
 T0 = datetime(2021, 12, 6, 3, 30, tzinfo=timezone.utc)
@@ -229,3 +236,16 @@ def test_id_sets_hold_every_member(spark, scratch_dir):
     probes = spark.createDataFrame([("k", 11), ("k", 100), ("k", -1)], "key string, m long")
     got = {r["m"]: r["present"] for r in idset_contains(sets, probes, ["key"], "m").collect()}
     assert got == {11: True, 100: False, -1: False}
+
+
+def test_times_out_of_range_are_null(spark):
+    # Times made up to be larger than any timestamp.
+    lines = spark.createDataFrame([("1,2,3,pv,1709510400",), ("1,2,3,pv,99999999999999",)], "line string")
+    assert [r["event_time"] is None for r in parse_behavior(lines).collect()] == [False, True]
+    rows = spark.range(1).select(time_of_ms(F.lit(99999999999999999)).alias("t"), time_of_ms(F.lit(0)).alias("zero")).first()
+    assert rows["t"] is None and rows["zero"] is not None
+
+
+def test_lost_state_stops_the_job(spark, scratch_dir):
+    with pytest.raises(AnalysisException):
+        GoodsAsofJob(scratch_dir)._state(spark, 3)

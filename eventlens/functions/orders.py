@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.once import with_once
+from eventlens.functions.single_object import single_object
 
 # Declared order record; userId is text even when a producer writes a number.
 ORDER_SCHEMA = "ts BIGINT, orderId STRING, userId STRING, goodsId INT, price BIGINT, cityId INT"
@@ -28,12 +29,12 @@ def parse_orders(df: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def parse_orders_strict(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Like :func:`parse_orders`, but any malformed non-null value fails the query.
+    """Like :func:`parse_orders`, but any non-null value that is not exactly one JSON object fails the query.
 
     ``FAILFAST`` makes the JSON reader raise on the first bad record, so the
     run stops before anything is written.
     """
-    parsed = F.from_json(F.col(value_col), ORDER_SCHEMA, {"mode": "FAILFAST"})
+    parsed = single_object(F.col(value_col), ORDER_SCHEMA, {"mode": "FAILFAST"})
     return (with_once(df.where(F.col(value_col).isNotNull()), _o=parsed)
             .withColumn("_o", F.when(F.col("_o").isNotNull(), F.col("_o"))
                         .otherwise(F.raise_error(F.concat(F.lit("malformed order message: "),

@@ -4,14 +4,13 @@ A tracking message value is JSON of the form
 ``{"basicProp": {...}, "properties": {...}}``.  Producers disagree on types
 (``user_id`` and ``_datetime`` arrive as numbers or as quoted strings), so every
 leaf is read as text: Spark's JSON reader writes a number into a string field
-as its digits.  The two sub-objects are first read as raw text, which tells an
-object (text starting with ``{``) apart from a string, number, array or null.
+as its digits.  Sub-objects of another type, JSON text in quotes included, are null.
 
 Each message gets a ``status``, checked in this order:
 
 ``null_message``  the value is null
-``malformed``     the value is not a JSON object (truncated text, blanks,
-                  plain words, arrays, the literal ``null``)
+``malformed``     the value is not exactly one JSON object (truncated text, blanks,
+                  plain words, arrays, the literal ``null``, text after the object)
 ``missing_part``  ``basicProp`` or ``properties`` is absent, null or not an object
 ``no_user``       ``basicProp.user_id`` is absent or null
 ``no_version``    ``properties._app_version`` is absent, null or empty
@@ -24,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.once import with_once
+from eventlens.functions.single_object import single_object
 from eventlens.functions.text import digits_to_long
 
 # Field names of the two sub-objects, in the producer's declaration order.
@@ -33,18 +33,11 @@ PROPERTY_FIELDS = [
     "_app_version", "_country", "_district", "_app_name", "_model", "_network_type", "_url", "_geo",
 ]
 
-_TOP_SCHEMA = "basicProp STRING, properties STRING, _corrupt_record STRING"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-
 STATUSES = ["null_message", "malformed", "missing_part", "no_user", "no_version", "ok"]
 
 
 def _struct_of_strings(fields: list[str]) -> str:
-    return ", ".join(f"`{f}` STRING" for f in fields)
-
-
-def _is_object(text: Column) -> Column:
-    return text.isNotNull() & text.startswith("{")
+    return "struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">"
 
 
 def parse_tracking(df: DataFrame, value_col: str = "value",
@@ -58,14 +51,11 @@ def parse_tracking(df: DataFrame, value_col: str = "value",
     basic = basic or BASIC_FIELDS
     props = props or PROPERTY_FIELDS
     value = F.col(value_col)
-    out = with_once(df, _top=F.from_json(value, _TOP_SCHEMA, _JSON_OPTIONS))
-    is_obj = F.col("_top").isNotNull() & F.col("_top._corrupt_record").isNull()
-    bp_ok = is_obj & _is_object(F.col("_top.basicProp"))
-    pr_ok = is_obj & _is_object(F.col("_top.properties"))
-    out = with_once(
-        out, _is_obj=is_obj, _parts_ok=bp_ok & pr_ok,
-        bp=F.when(bp_ok, F.from_json(F.col("_top.basicProp"), _struct_of_strings(basic))),
-        pr=F.when(pr_ok, F.from_json(F.col("_top.properties"), _struct_of_strings(props))))
+    schema = f"basicProp: {_struct_of_strings(basic)}, properties: {_struct_of_strings(props)}"
+    out = with_once(df, _top=single_object(value, schema)).select(
+        "*", F.col("_top").isNotNull().alias("_is_obj"),
+        (F.col("_top.basicProp").isNotNull() & F.col("_top.properties").isNotNull()).alias("_parts_ok"),
+        F.col("_top.basicProp").alias("bp"), F.col("_top.properties").alias("pr"))
     status = (
         F.when(value.isNull(), F.lit("null_message"))
         .when(~F.col("_is_obj"), F.lit("malformed"))

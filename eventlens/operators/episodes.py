@@ -32,16 +32,17 @@ def trailing_sum(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value: s
            .withColumn("_own", F.lit(False)).withColumn("_slice", F.col("_b") + 1))
     rows = own.unionByName(ctx)
     frame = (Window.partitionBy(*keys, "_slice").orderBy(F.col(ts))
-             .rangeBetween(-(span - 1), 0))
-    later_peers = (Window.partitionBy(*keys, "_slice", ts).orderBy(seq)
-                   .rowsBetween(1, Window.unboundedFollowing))
-    out = (rows.withColumn("_sum", F.sum(value).over(frame))
+             .rangeBetween(-(span - 1), -1))
+    peers = (Window.partitionBy(*keys, "_slice", ts).orderBy(seq)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Earlier times and the peers so far are added; subtracting a huge later peer would lose small values.
+    out = (rows.withColumn("_sum", F.coalesce(F.sum(value).over(frame), F.lit(0.0)))
            .withColumn("_cnt", F.count("*").over(frame))
-           .withColumn("_peer_sum", F.coalesce(F.sum(value).over(later_peers), F.lit(0.0)))
-           .withColumn("_peer_cnt", F.count("*").over(later_peers)))
+           .withColumn("_peer_sum", F.sum(value).over(peers))
+           .withColumn("_peer_cnt", F.count("*").over(peers)))
     return (out.where("_own")
-            .withColumn("trailing_sum", F.col("_sum") - F.col("_peer_sum"))
-            .withColumn("trailing_rows", F.col("_cnt") - F.col("_peer_cnt"))
+            .withColumn("trailing_sum", F.col("_sum") + F.col("_peer_sum"))
+            .withColumn("trailing_rows", F.col("_cnt") + F.col("_peer_cnt"))
             .drop("_b", "_own", "_slice", "_sum", "_cnt", "_peer_sum", "_peer_cnt"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.lines import parse_amounts
 from eventlens.operators.episodes import trailing_sum, triggered_sums
 from eventlens.operators.ranking import top_k
-from eventlens.operators.windows import int_div, window_bounds
+from eventlens.operators.windows import window_bounds
 from eventlens.sources.tables import read_table
 
 HOUR_MS = 3_600_000
@@ -25,13 +25,17 @@ def tumbling_amount_sums(spark: SparkSession, folder: str, size: str = "1 hour")
 
     ``avg_truncated`` averages whole cents: each amount is rounded half away
     from zero to cents, the cents are summed and integer-divided by the row
-    count (toward zero), then shown in units again.
+    count (toward zero), then shown in units again.  It is null where an amount has
+    more than 28 digits of cents.
     """
     rows = window_bounds(amounts(spark, folder), F.timestamp_millis("ts"), size)
+    cents = F.round(F.col("amount") * 100).try_cast("decimal(28,0)")
     out = rows.groupBy("key", "window_start", "window_end").agg(
         F.sum("amount").alias("total"), F.count("*").alias("rows"),
-        F.sum(F.round(F.col("amount") * 100).cast("bigint")).alias("_cents"))
-    return (out.withColumn("avg_truncated", int_div("_cents", "rows") / F.lit(100.0)).drop("_cents"))
+        F.try_sum(cents).alias("_cents"), F.count(cents).alias("_fitting"))
+    whole = (F.col("_cents") - F.col("_cents") % F.col("rows")).cast("double") / F.col("rows")
+    return (out.withColumn("avg_truncated", F.when(F.col("_fitting") == F.col("rows"), whole / F.lit(100.0)))
+            .drop("_cents", "_fitting"))
 
 
 def sliding_amount_sums(spark: SparkSession, folder: str, size: str = "1 hour",

@@ -4,11 +4,14 @@ import json
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from eventlens.functions.lines import parse_behavior
+from eventlens.functions.orders import parse_orders_strict
 from eventlens.functions.text import time_of_ms
+from eventlens.functions.tracking import parse_tracking
 from eventlens.plans import amounts, behavior, cohorts, orders, scores, tracking
 from eventlens.streaming.orders import GoodsAsofJob
 
@@ -249,3 +252,38 @@ def test_times_out_of_range_are_null(spark):
 def test_lost_state_stops_the_job(spark, scratch_dir):
     with pytest.raises(AnalysisException):
         GoodsAsofJob(scratch_dir)._state(spark, 3)
+
+
+def test_tracking_messages_hold_exactly_one_object_with_two_parts(spark):
+    # Messages made up for this test, most of them damaged on purpose.
+    good = '{"basicProp":{"user_id":7},"properties":{"_app_version":"1.2"}}'
+    cases = {good: "ok", f" {good} ": "ok", f"{good} x": "malformed", good + good: "malformed", f"{good},{good}": "malformed",
+             good + "]": "malformed", good + "}": "malformed", good[:-1]: "malformed", "ping": "malformed", " ": "malformed",
+             "null": "malformed", "[]": "malformed", f"[{good}]": "malformed", "{}": "missing_part",
+             '{"basicProp":"{\\"user_id\\":7}","properties":{"_app_version":"1.2"}}': "missing_part",
+             '{"basicProp":{"user_id":7},"properties":[1]}': "missing_part",
+             '{"basicProp":3,"properties":{"_app_version":"1.2"}}': "missing_part",
+             '{"basicProp":{},"properties":{"_app_version":"1.2"}}': "no_user",
+             '{"basicProp":{"user_id":"7"},"properties":{"_app_version":""}}': "no_version"}
+    rows = parse_tracking(spark.createDataFrame([(v,) for v in cases], "value string")).collect()
+    assert {r["value"]: r["status"] for r in rows} == cases
+    assert {r["bp"]["user_id"] for r in rows if r["status"] == "ok"} == {"7"}
+
+
+@pytest.mark.parametrize("after", [" x", "{}", ",{}", "]", "}"])
+def test_strict_orders_fail_on_text_after_the_object(spark, after):
+    order = '{"ts":5,"orderId":"a","userId":9,"price":3}'
+    good = parse_orders_strict(spark.createDataFrame([(order,), (None,)], "value string")).collect()
+    assert [(r["ts"], r["order_id"], r["user_id"], r["goods_id"], r["price"]) for r in good] == [(5, "a", "9", None, 3)]
+    with pytest.raises((PySparkException, Py4JJavaError), match="(?i)malformed"):
+        parse_orders_strict(spark.createDataFrame([(order + after,)], "value string")).collect()
+
+
+def test_huge_amounts_neither_end_a_run_nor_swallow_small_ones(spark, scratch_dir):
+    lines = ["a,1000,x,0.25", "a,1000,x,1e18", "b,1000,x,-0.05", "b,1001,x,-0.1", "c,5,x,1e300"]
+    write(spark, scratch_dir, "amount_lines", list(enumerate(lines, 1)), "line_id long, line string")
+    sums = {r["line_id"]: (r["trailing_sum"], r["trailing_rows"])
+            for r in amounts.trailing_amount_sum(spark, scratch_dir).collect()}
+    assert sums == {1: (0.25, 1), 2: (1e18, 2), 3: (-0.05, 1), 4: (pytest.approx(-0.15), 2), 5: (1e300, 1)}
+    means = {r["key"]: r["avg_truncated"] for r in amounts.tumbling_amount_sums(spark, scratch_dir).collect()}
+    assert means == {"a": 5e17, "b": -0.07, "c": None}

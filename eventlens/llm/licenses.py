@@ -1,7 +1,7 @@
 """Licence recognition by known sentences and ordered rules.
 
-Texts are cut into sentences, which are normalised to lower-case words and
-numbers.  Each sentence that licences are known to use maps to an identifier.
+Texts are normalised to lower-case words and numbers; sentence and line ends are
+kept as marks.  Each sentence that licences are known to use maps to an identifier.
 The identifiers of a text, in their order, are then matched against rules; the
 most specific rules come first and use up the sentences that they match, so a
 shorter licence inside a longer one is not reported again.
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.texts import free_name
 
-# Normalised sentences of common licences and notices, by identifier.
+# Sentences of common licences and notices, by identifier, as lower-case words without punctuation.
 SENTENCES = {
     "mit_named": ["released under the mit license", "licensed under the mit license", "this project is licensed under the mit license", "spdx license identifier mit"],
     "mit_grant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions"],
     "mit_notice": ["the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"],
     "as_is": ["the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement", "the software is provided as is and the author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness"],
+    "isc_named": ["spdx license identifier isc"],
     "isc_grant": ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"],
     "apache_2": ["licensed under the apache license version 2 0", "licensed under the apache license version 2 0 the license", "spdx license identifier apache 2 0"],
     "apache_terms": ["you may not use this file except in compliance with the license"],
@@ -32,15 +33,17 @@ SENTENCES = {
     "lgpl_3": ["licensed under the gnu lesser general public license version 3", "spdx license identifier lgpl 3 0 only"],
     "agpl_3": ["licensed under the gnu affero general public license version 3", "spdx license identifier agpl 3 0 only"],
     "mpl_2": ["this source code form is subject to the terms of the mozilla public license v 2 0", "spdx license identifier mpl 2 0"],
+    "bsd_2_named": ["spdx license identifier bsd 2 clause"],
+    "bsd_3_named": ["spdx license identifier bsd 3 clause"],
     "bsd_grant": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"],
     "bsd_source": ["redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"],
     "bsd_binary": ["redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"],
     "bsd_names": ["neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"],
-    "cc_by_4": ["licensed under cc by 4 0", "this work is licensed under a creative commons attribution 4 0 international license"],
-    "cc_by_sa_4": ["licensed under cc by sa 4 0", "this work is licensed under a creative commons attribution sharealike 4 0 international license"],
-    "cc_by_nc_4": ["licensed under cc by nc 4 0", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"],
-    "cc_0": ["licensed under cc0 1 0", "this work is dedicated to the public domain"],
-    "unlicense": ["this is free and unencumbered software released into the public domain"],
+    "cc_by_4": ["licensed under cc by 4 0", "spdx license identifier cc by 4 0", "this work is licensed under a creative commons attribution 4 0 international license"],
+    "cc_by_sa_4": ["licensed under cc by sa 4 0", "spdx license identifier cc by sa 4 0", "this work is licensed under a creative commons attribution sharealike 4 0 international license"],
+    "cc_by_nc_4": ["licensed under cc by nc 4 0", "spdx license identifier cc by nc 4 0", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"],
+    "cc_0": ["licensed under cc0 1 0", "spdx license identifier cc0 1 0", "this work is dedicated to the public domain"],
+    "unlicense": ["this is free and unencumbered software released into the public domain", "spdx license identifier unlicense"],
 }
 
 # Licence and the sentences that show it, in this order; any other known sentence between them breaks the match.
@@ -55,6 +58,9 @@ RULES = [
     ("Apache-2.0", ["apache_2", "apache_terms"]),
     ("Apache-2.0", ["apache_2"]),
     ("MIT", ["mit_named"]),
+    ("ISC", ["isc_named"]),
+    ("BSD-2-Clause", ["bsd_2_named"]),
+    ("BSD-3-Clause", ["bsd_3_named"]),
     ("GPL-2.0-or-later", ["gpl_2_later"]),
     ("GPL-3.0-or-later", ["gpl_3_later"]),
     ("GPL-2.0-only", ["gpl_2"]),
@@ -69,33 +75,25 @@ RULES = [
     ("Unlicense", ["unlicense"]),
 ]
 
-#: A sentence ends at a line end that is followed by an empty line, or at a stop before white space.
-#: Single line ends count too where a whole line is a known sentence, see :func:`known_sentences`.
-LINE_ENDS = r"[\r\n]+"
-SENTENCE_ENDS = r"[.:;!?]+\s+"
-
-
-def normalised(sentence: str | Column) -> Column:
-    """Lower-case letters and digits of a sentence, any other characters between them as one space."""
-    return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _with_ends(text: Column) -> Column:
+    """Lower-case words with one space between them, or one line feed where a line ends or a stop precedes white space."""
+    ends = F.regexp_replace(F.lower(text), r"[.:;!?]\s", "\n")
+    words = F.regexp_replace(ends, r"[^\p{L}\p{N}\r\n]+", " ")
+    return F.regexp_replace(F.concat(F.lit("\n"), words, F.lit("\n")), r" ?[\r\n][ \r\n]*", "\n")
 
 
 def known_sentences(text: str | Column) -> Column:
     """Identifiers of the licence sentences in a text, in order.
 
-    Wrapped text is read twice: sentences may span lines, or each line may
-    stand for itself.  The reading that recognises more sentences counts, the
-    lines if both find as many.
+    A known sentence counts where it begins and ends at a sentence or line end
+    of the text.  Within it, lines may be wrapped anywhere and its own stops
+    don't matter, so headings, lists and wrapped text can alternate freely.
     """
     identifiers = F.create_map(*[F.lit(x) for name, known in SENTENCES.items() for s in known for x in (s, name)])
-
-    def read(pieces: Column) -> Column:
-        return F.array_compact(F.transform(pieces, lambda s: F.try_element_at(identifiers, normalised(s))))
-
+    known = "|".join(s.replace(" ", r"[ \n]") for sentences in SENTENCES.values() for s in sentences)
     text = F.coalesce(text if isinstance(text, Column) else F.col(text), F.lit(""))
-    by_line = read(F.flatten(F.transform(F.split(text, LINE_ENDS), lambda line: F.split(line, SENTENCE_ENDS))))
-    spanning = read(F.split(F.regexp_replace(text, LINE_ENDS, " "), SENTENCE_ENDS))
-    return F.when(F.size(spanning) > F.size(by_line), spanning).otherwise(by_line)
+    found = F.regexp_extract_all(_with_ends(text), F.lit(rf"\n({known})(?=\n)"), F.lit(1))
+    return F.transform(found, lambda s: F.element_at(identifiers, F.translate(s, "\n", " ")))
 
 
 def _matched(sentences: Column) -> Column:

@@ -204,6 +204,74 @@ provided with the distribution."""
     assert [r["licenses"] for r in sorted(rows)] == [found for _, found in cases]
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 Some Holder
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM.
+"""
+ISC = """Copyright (c) 2020 Some Holder
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+AND FITNESS.
+"""
+BSD_3 = """Copyright (c) 2020, Some Holder
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GPL = """/*
+ * This program is free software%s you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation%s either version %d of the License, or
+ * (at your option) any later version.
+ */"""
+MPL = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+def test_usual_license_notices(spark):
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only",
+             "GPL-3.0-or-later", "LGPL-3.0-only", "AGPL-3.0-only", "MPL-2.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0",
+             "CC0-1.0", "Unlicense"]
+    cases = [(MIT, ["MIT"]), (MIT.replace("\n", "\r\n"), ["MIT"]), (ISC, ["ISC"]), ("ISC License\n\n" + ISC, ["ISC"]),
+             (BSD_3, ["BSD-3-Clause"]), (BSD_3[:BSD_3.index("3. ")], ["BSD-2-Clause"]),
+             (GPL % (";", ";", 2), ["GPL-2.0-or-later"]), (GPL % (":", ",", 3), ["GPL-3.0-or-later"]), (MPL, ["MPL-2.0"]),
+             ("This is not released under the MIT License.", []), ("SPDX-License-Identifier: MITRE", []),
+             *[(f"#!/bin/sh\n# SPDX-License-Identifier: {name}\nexit", [name]) for name in names]]
+    rows = scan_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, text string")).collect()
+    assert [r["licenses"] for r in sorted(rows)] == [found for _, found in cases]
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

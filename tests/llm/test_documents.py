@@ -272,6 +272,15 @@ def test_usual_license_notices(spark):
     assert [r["licenses"] for r in sorted(rows)] == [found for _, found in cases]
 
 
+def test_licences_in_lines_and_in_wrapped_text(spark):
+    named = "Third-party parts\nReleased under the MIT License.\n"
+    cases = [(named + ISC, ["ISC", "MIT"]), (ISC + named, ["ISC", "MIT"]),
+             (f"{named}{BSD_3}\nParts\nLicensed under CC BY 4.0\n{GPL % (';', ';', 2)}",
+              ["BSD-3-Clause", "CC-BY-4.0", "GPL-2.0-or-later", "MIT"])]
+    rows = scan_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, text string")).collect()
+    assert [r["licenses"] for r in sorted(rows)] == [found for _, found in cases]
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -10,7 +10,7 @@ pivots.  Those that meet are verified by their cosine in double precision.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import isqrt
+from math import ceil, isqrt, log2
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,6 @@ from eventlens.llm.blocks import block_pairs, in_blocks
 from eventlens.llm.components import components
 from eventlens.session import saved
 
-NEAREST = 6  # pivots that describe a vector
 MOST_PIVOTS = 4096
 LIST_BLOCK = 2048  # longer lists are compared block by block
 
@@ -45,18 +44,28 @@ def _spread(units: np.ndarray, least: float) -> np.ndarray:
     return units[chosen]
 
 
+def nearest_pivots(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The pivots that describe each vector, by ascending index.
+
+    The more pivots there are, the closer they lie and the less two near vectors
+    agree on the first few, so their number grows with the logarithm of the pivots'.
+    """
+    most = max(6, ceil(0.8 * log2(len(pivots))))
+    near = np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :most].astype(np.int32)
+    near.sort(axis=1)
+    return near
+
+
 def _described(distinct: DataFrame, pivots: np.ndarray) -> DataFrame:
     """A row for each vector and each pair of its nearest pivots: the list's key, the vector and its pivots."""
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
-    first, second = np.triu_indices(min(NEAREST, len(pivots)), 1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
-                near = np.argsort(-(_matrix(part.column("unit"), pivots.shape[1]) @ shared.value.T), axis=1,
-                                  kind="stable")[:, :NEAREST].astype(np.int32)
-                near.sort(axis=1)
+                near = nearest_pivots(_matrix(part.column("unit"), shared.value.shape[1]), shared.value)
+                first, second = np.triu_indices(near.shape[1], 1)
                 keys = near[:, first].astype(np.int64) * MOST_PIVOTS + near[:, second]
                 rows = np.repeat(np.arange(part.num_rows), len(first))
                 taken = part.take(pa.array(rows))

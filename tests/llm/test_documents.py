@@ -20,7 +20,7 @@ from eventlens.llm.sharding import hilbert_index, hilbert_shards
 from eventlens.llm.token_files import pack, read_token_files, unpack, write_token_files
 from eventlens.llm.token_pieces import token_pieces
 from eventlens.llm.tokens import text_encoder
-from eventlens.llm.vector_dedup import near_vectors
+from eventlens.llm.vector_dedup import near_vectors, nearest_pivots
 
 ODD = [None, "", " ", "\n\n", "a", "a  b   \n\n\nc ", "Foo. Foo.\nFoo., 'tis x! m²5 a_b_. x's.", "x" * 3000, "日本語 😀 é"]
 
@@ -119,6 +119,16 @@ def test_near_vectors(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(len(x), len(x) + len(odd)))
 
 
+@pytest.mark.parametrize("count", [128, 1264, 4096])
+def test_near_vectors_share_pivots(count):
+    r = np.random.default_rng(3)
+    one, off, pivots = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (r.normal(size=(n, 64)) for n in (2000, 2000, count)))
+    off -= (off * one).sum(axis=1, keepdims=True) * one
+    two = 0.9 * one + (1 - 0.9 ** 2) ** 0.5 * off / np.linalg.norm(off, axis=1, keepdims=True)  # at cosine 0.9
+    a, b = nearest_pivots(one, pivots), nearest_pivots(two, pivots)
+    assert np.mean((a[:, :, None] == b[:, None, :]).sum(axis=(1, 2)) >= 2) > 0.96
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_encoder_equals_tokenizer(texts, name):
     encoder = text_encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))

@@ -5,6 +5,7 @@ described by its nearest pivots in order of nearness; close vectors see the
 same pivots first.  An inverted list is kept for every pair of pivots, so two
 vectors meet in a list exactly if they share at least two of their nearest
 pivots.  Those that meet are verified by their cosine in double precision.
+Vectors of different lengths have pivots and lists of their own.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from eventlens.llm.components import components
 from eventlens.session import saved
 
 MOST_PIVOTS = 4096
-LIST_BLOCK = 2048  # longer lists are compared block by block
+LIST_BLOCK = 2048  # longer lists are compared block by block; as many vectors of one length need no pivots
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
@@ -49,29 +50,38 @@ def nearest_pivots(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
     The more pivots there are, the closer they lie and the less two near vectors
     agree on the first few, so their number grows with the logarithm of the pivots'.
+    With fewer than two pivots, all vectors are described alike and meet in one list.
     """
+    if len(pivots) < 2:
+        return np.tile(np.arange(2, dtype=np.int32), (len(units), 1))
     most = max(6, ceil(0.8 * log2(len(pivots))))
     near = np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :most].astype(np.int32)
     near.sort(axis=1)
     return near
 
 
-def _described(distinct: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """A row for each vector and each pair of its nearest pivots: the list's key, the vector and its pivots."""
+def _described(distinct: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
+    """A row for each vector and each pair of its nearest pivots: the list's key, the vector and its pivots.
+
+    ``pivots`` holds those of each length; the key begins with the length.
+    """
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                near = nearest_pivots(_matrix(part.column("unit"), shared.value.shape[1]), shared.value)
-                first, second = np.triu_indices(near.shape[1], 1)
-                keys = near[:, first].astype(np.int64) * MOST_PIVOTS + near[:, second]
-                rows = np.repeat(np.arange(part.num_rows), len(first))
-                taken = part.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.ravel()), taken.column("id"), taken.column("copies"), taken.column("unit"),
-                     pa.array([near[r].tobytes() for r in rows], pa.binary())], ["list", "id", "copies", "unit", "near"])
+            sizes = batch.column("size").to_numpy()
+            for size in np.unique(sizes).tolist():
+                alike = np.flatnonzero(sizes == size)
+                for at in range(0, len(alike), 1024):
+                    part = batch.take(pa.array(alike[at:at + 1024]))
+                    near = nearest_pivots(_matrix(part.column("unit"), size), shared.value.get(size, ()))
+                    first, second = np.triu_indices(near.shape[1], 1)
+                    keys = size * MOST_PIVOTS ** 2 + near[:, first].astype(np.int64) * MOST_PIVOTS + near[:, second]
+                    rows = np.repeat(np.arange(part.num_rows), len(first))
+                    taken = part.take(pa.array(rows))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys.ravel()), taken.column("id"), taken.column("copies"), taken.column("unit"),
+                         pa.array([near[r].tobytes() for r in rows], pa.binary())], ["list", "id", "copies", "unit", "near"])
 
     return distinct.mapInArrow(describe, "list long, id long, copies long, unit binary, near binary")
 
@@ -108,17 +118,21 @@ def _compare(left, right, key: int, least: float, same: bool) -> Iterator[tuple[
         yield other_ids, np.bincount(j, copies[i] * first, len(other_ids)).astype(np.int64), other_label
 
 
-def _compare_lists(size: int, least: float):
+def _compare_lists(least: float):
     """Compare the lists of a partition; only one pair of blocks is held at a time."""
 
-    def side(table: pa.Table):
+    def side(table: pa.Table, size: int):
         near = np.frombuffer(b"".join(table.column("near").to_pylist()), np.int32).reshape(table.num_rows, -1)
         return table.column("id").to_numpy(), table.column("copies").to_numpy(), _matrix(table.column("unit"), size), near
 
     def compare(batches):
         for one, two in block_pairs(batches, "list"):
-            key, left = one.column("list")[0].as_py() if one.num_rows else 0, side(one)
-            for found in _compare(left, left if two is None else side(two), key, least, two is None):
+            if not one.num_rows or two is not None and not two.num_rows:
+                continue
+            key = one.column("list")[0].as_py()
+            size = key // MOST_PIVOTS ** 2
+            left = side(one, size)
+            for found in _compare(left, left if two is None else side(two, size), key, least, two is None):
                 some = (found[2] < found[0]) | (found[1] > 0)
                 yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in found], ["id", "links", "root"])
 
@@ -134,24 +148,23 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, vec_id: str = "vec_id",
     its own).  No link is reported below ``least``; a few may be missed, where
     two vectors share fewer than two of their nearest pivots.  Null, empty and zero
     vectors and those with null or non-finite components are linked with
-    nothing, nor are vectors whose length is not the most common one.  Ids are
+    nothing; others are linked with vectors of their own length only.  Ids are
     integers; rows without an id are left out.  Equal vectors are compared
     once and counted as often as they occur.  The number of pivots follows the square root of
-    the number of vectors, up to ``most_pivots`` (4096 at most), which keeps lists short.
+    the number of vectors of a length, up to ``most_pivots`` (4096 at most), which keeps lists short.
     """
     spark = vectors.sparkSession
     source = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("v"))
     source = source.where("id is not null")
-    size = int(source.where(F.size("v") > 0).agg(F.mode(F.size("v"))).first()[0] or 0)
 
     def unit_vectors(batches):
         for batch in batches:
             units, digests = [], []
             for v in batch.column("v"):
-                v = np.array(v.as_py() if v.is_valid and len(v) == size else [0.0], float)
+                v = np.array(v.as_py() if v.is_valid else [], float)
                 top = np.abs(v).max(initial=0)
                 v = v / top if 0 < top < np.inf else v * np.nan  # so that no square is too large or small
-                good = size and np.isfinite(v).all()
+                good = len(v) and np.isfinite(v).all()
                 units.append((v / np.sqrt(v @ v)).tobytes() if good else None)
                 digests.append(xxhash.xxh3_128_digest(units[-1]) if good else None)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(units, pa.binary()), pa.array(digests, pa.binary())],
@@ -161,16 +174,17 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, vec_id: str = "vec_id",
     equal = saved(units.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")),
                   "equal-vectors")
     distinct = saved(units.join(equal, (units["digest"] == equal["digest"]) & (units["id"] == equal["first"]))
-                     .select("id", "copies", "unit").dropDuplicates(["id"]), "distinct-vectors")
-    wanted = min(most_pivots, MOST_PIVOTS, max(32, 4 * isqrt(distinct.count())))
-    drawn = distinct.orderBy(F.xxhash64("id"), "id").limit(wanted).select("unit").collect()
-    pivots = _spread(np.frombuffer(b"".join(r[0] for r in drawn), np.float64).reshape(-1, max(size, 1)), least)
-    if len(pivots) < 2:
-        pivots = np.concatenate([pivots, np.zeros((2, pivots.shape[1]))])
+                     .select("id", "copies", "unit", (F.octet_length("unit") / 8).cast("int").alias("size"))
+                     .dropDuplicates(["id"]), "distinct-vectors")
+    pivots = {}
+    for size, count in distinct.groupBy("size").count().where(F.col("count") > LIST_BLOCK).collect():
+        wanted = min(most_pivots, MOST_PIVOTS, max(32, 4 * isqrt(count)))
+        drawn = distinct.where(F.col("size") == size).orderBy(F.xxhash64("id"), "id").limit(wanted).select("unit").collect()
+        pivots[size] = _spread(np.frombuffer(b"".join(r[0] for r in drawn), np.float64).reshape(-1, size), least)
 
     filed = saved(_described(distinct, pivots), "pivot-lists")
     ordered = in_blocks(filed, "list", LIST_BLOCK)
-    found = saved(ordered.mapInArrow(_compare_lists(max(size, 1), least), "id long, links long, root long"), "vector-links")
+    found = saved(ordered.mapInArrow(_compare_lists(least), "id long, links long, root long"), "vector-links")
 
     groups = components(found.select("id", "root")).withColumnRenamed("node", "first")
     linked = found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))

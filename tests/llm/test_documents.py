@@ -119,6 +119,23 @@ def test_near_vectors(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(len(x), len(x) + len(odd)))
 
 
+def test_near_vectors_of_several_lengths(spark):
+    r = np.random.default_rng(4)
+    parts, rows = [], []
+    for size, count in ((32, 2200), (24, 2100), (8, 40)):  # the first two need pivots
+        x = r.normal(size=(count, size))
+        x = np.concatenate([x, x[:count // 4] + 0.3 * r.normal(size=(count // 4, size)), x[:5]])
+        unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+        parts.append((len(rows), (unit @ unit.T >= 0.9).sum(axis=1) - 1))
+        rows += x.tolist()
+    found = near_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>"))
+    links = np.array([v["n_links"] for v in sorted(found.collect())])
+    assert len(links) == len(rows)
+    for start, expected in parts:
+        mine = links[start:start + len(expected)]
+        assert (mine <= expected).all() and mine.sum() >= 0.95 * expected.sum()
+
+
 @pytest.mark.parametrize("count", [128, 1264, 4096])
 def test_near_vectors_share_pivots(count):
     r = np.random.default_rng(3)

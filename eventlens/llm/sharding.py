@@ -46,23 +46,42 @@ def hilbert_index(point: tuple[int, ...], bits: int = BITS) -> int:
     return int("".join(str(value >> b & 1) for b in range(bits - 1, -1, -1) for value in x), 2)
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A column as a number in its own order; texts by their first six bytes, null before all else."""
-    if isinstance(df.schema[name].dataType, T.NumericType):
-        return F.coalesce(F.col(name).cast("double"), F.lit(float("-inf")))
-    start = F.rpad(F.hex(F.col(name).cast("string").cast("binary")), 12, "0")
-    return F.coalesce(F.conv(start, 16, 10).cast("double"), F.lit(-1.0))
+def _number(name: str) -> Column:
+    """A numeric column with null before all else."""
+    return F.coalesce(F.col(name).cast("double"), F.lit(float("-inf")))
+
+
+def _text_cuts(df: DataFrame, name: str) -> list[str | None]:
+    """The values at which the steps of a text column end, by whole strings; null comes before all else."""
+    values = df.groupBy(F.col(name).cast("string").alias("value")).count()
+    # A saved order: the same parts are summed and ranked.
+    values = saved(values.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "value-counts")
+    parts = values.groupBy("part").agg(F.sum("count").alias("rows"))
+    parts = parts.select("part", (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("before"),
+                         F.sum("rows").over(Window.partitionBy()).alias("total"))
+    up_to = F.sum("count").over(Window.partitionBy("part").orderBy("value")) + F.col("before")
+    ranked = values.join(F.broadcast(parts), "part").withColumn("up_to", up_to)
+    steps = 1 << BITS
+    cuts = ranked.agg(*[F.min(F.when(F.col("up_to") * steps >= F.col("total") * i, F.struct("value")))
+                        for i in range(1, steps)]).first()
+    return [cut and cut["value"] for cut in cuts]
 
 
 def curve_position(df: DataFrame, dimensions: list[str]) -> Column:
     """Each row's place on the curve through ``dimensions`` (two or three columns)."""
     steps = 1 << BITS
-    cuts = df.agg(*[F.percentile_approx(_number(df, d), [i / steps for i in range(1, steps)], 10_000)
-                    for d in dimensions]).first()
+    numbers = [d for d in dimensions if isinstance(df.schema[d].dataType, T.NumericType)]
+    cuts = dict(zip(numbers, df.agg(*[F.percentile_approx(_number(d), [i / steps for i in range(1, steps)], 10_000)
+                                      for d in numbers]).first())) if numbers else {}
     cells = []
-    for name, bounds in zip(dimensions, cuts):
-        above = [(_number(df, name) > F.lit(bound)).cast("int") for bound in bounds or []]
-        cells.append(reduce(lambda a, b: a + b, above, F.lit(0)))
+    for name in dimensions:
+        if name in numbers:
+            above = [_number(name) > F.lit(bound) for bound in cuts[name] or []]
+        else:
+            text = F.col(name).cast("string")
+            above = [text.isNotNull() if bound is None else F.coalesce(text > F.lit(bound), F.lit(False))
+                     for bound in _text_cuts(df, name)]
+        cells.append(reduce(lambda a, b: a + b, [x.cast("int") for x in above], F.lit(0)))
     cell = reduce(lambda a, b: a * steps + b, cells)
     grid = product(range(steps), repeat=len(dimensions))
     return F.get(F.lit([hilbert_index(point) for point in grid]), cell)

@@ -16,7 +16,7 @@ from eventlens.llm.line_dedup import drop_repeated_lines, line_key
 from eventlens.llm.near_dedup import drop_near_duplicates, near_duplicates, shingles, sketch
 from eventlens.llm.packing import best_fit, pack_sequences
 from eventlens.llm.quality import fit_quality, quality_score
-from eventlens.llm.sharding import hilbert_index, hilbert_shards
+from eventlens.llm.sharding import curve_position, hilbert_index, hilbert_shards
 from eventlens.llm.token_files import pack, read_token_files, unpack, write_token_files
 from eventlens.llm.token_pieces import token_pieces
 from eventlens.llm.tokens import text_encoder
@@ -191,6 +191,13 @@ def test_hilbert_shards(docs, texts):
     assert all(sorted(r["slot"] for r in rows if r["shard"] == s) == list(range(n)) for s, n in sizes.items())
 
 
+def test_curve_tells_texts_with_a_long_common_prefix_apart(spark):
+    names = [None, *(f"common-crawl-{year}" for year in range(2015, 2022))]
+    df = spark.createDataFrame([(names[i % 8], 1) for i in range(400)], "source string, n int")
+    places = df.select("source", curve_position(df, ["source", "n"]).alias("at")).distinct().collect()
+    assert len(places) == len({r["at"] for r in places}) == 8
+
+
 def test_byte_pairs_round_trip(spark, docs, texts):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))

@@ -27,10 +27,9 @@ from eventlens.llm.components import components
 from eventlens.llm.texts import free_name, raw, slices, words
 from eventlens.session import saved
 
-# With 40 bands of 6 coordinates, 5 in a million pairs of similarity 0.8 share no band, and fewer above it;
-# of pairs of similarity 0.2, as a passage in common gives, 3 in a thousand share one.
-BANDS, ROWS = 40, 6
-COORDINATES = BANDS * ROWS
+COORDINATES = 240
+MOST_ROWS = 6  # coordinates of a band
+MISSED = 1e-5  # share of the pairs at the wanted similarity that may have no band in common
 BUCKET_BLOCK = 1024  # members of a bucket that are held at a time, twice
 MOST_WORDS = 500_000  # word hashes that a worker keeps
 
@@ -92,15 +91,28 @@ def sketch(shingles: np.ndarray, t: int = COORDINATES) -> np.ndarray:
     return values
 
 
-def band_keys(sketched: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of a sketch."""
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in sketched.reshape(BANDS, ROWS).T:
+def band_rows(percent: float) -> int:
+    """Coordinates of a band for pairs of similarity ``percent`` or more.
+
+    Longer bands give fewer candidates that are not similar, shorter ones miss fewer
+    that are.  For 80 percent, with 40 bands of 6 coordinates, 5 in a million pairs share no band, and fewer
+    above it; of pairs of similarity 0.2, as a passage in common gives, 3 in a thousand share one.
+    """
+    for rows in range(MOST_ROWS, 0, -1):
+        if percent <= 100 and (1 - (percent / 100) ** rows) ** (COORDINATES // rows) <= MISSED:
+            return rows
+    raise ValueError(f"percent must be from 5 to 100, not {percent}")
+
+
+def band_keys(sketched: np.ndarray, rows: int) -> np.ndarray:
+    """One 64-bit key for each band of ``rows`` coordinates of a sketch."""
+    keys = np.arange(len(sketched) // rows, dtype=np.uint64)
+    for column in sketched.reshape(-1, rows).T:
         keys = _mix(keys + column)
     return keys.view(np.int64)
 
 
-def _sketched(texts: DataFrame, size: int) -> DataFrame:
+def _sketched(texts: DataFrame, size: int, rows: int) -> DataFrame:
     """Of each (id, text): the number of its shingles, a digest of the set and its band keys."""
 
     def of_batches(batches):
@@ -110,7 +122,7 @@ def _sketched(texts: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                 pa.array([band_keys(sketch(s)) if len(s) else None for s in sets], pa.list_(pa.int64()))],
+                 pa.array([band_keys(sketch(s), rows) if len(s) else None for s in sets], pa.list_(pa.int64()))],
                 ["id", "n", "digest", "bands"])
 
     return saved(texts.mapInArrow(of_batches, "id long, n long, digest binary, bands array<long>"), "sketches")
@@ -194,6 +206,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id
     kept (whether that is its own).  Null, empty and blank texts have no
     shingles and are linked with nothing.  Ids are integers; rows without one
     are left out, and rows that share one belong together (the largest of their counts is returned).
+    ``percent`` is 5 at least; the lower it is, the more pairs are compared.
 
     Equal sets are first reduced to one document.  The members of a bucket are
     then compared with one of them: in the first turn with a random one, in the second with the
@@ -202,7 +215,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id
     different groups is compared, so no link between groups is lost.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("id"), raw(text).alias("text")).where("id is not null")
-    sets = _sketched(source, shingle)
+    sets = _sketched(source, shingle, band_rows(percent))
     equal = saved(sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("first")), "equal-sets")
     alone = sets.join(equal, (sets["id"] == equal["first"]) & (sets["digest"] == equal["digest"]), "left_semi")
     filed = alone.select("id", "n", F.explode("bands").alias("bucket"))

@@ -13,7 +13,7 @@ from eventlens.llm.components import components
 from eventlens.llm.fingerprints import containment, fingerprint, fingerprint_texts, likeness
 from eventlens.llm.licenses import scan_licenses
 from eventlens.llm.line_dedup import drop_repeated_lines, line_key
-from eventlens.llm.near_dedup import drop_near_duplicates, near_duplicates, shingles, sketch
+from eventlens.llm.near_dedup import band_rows, drop_near_duplicates, near_duplicates, shingles, sketch
 from eventlens.llm.packing import best_fit, pack_sequences
 from eventlens.llm.quality import fit_quality, quality_score
 from eventlens.llm.sharding import curve_position, hilbert_index, hilbert_shards
@@ -97,6 +97,16 @@ def test_near_duplicates(docs, texts, size):
     assert {r["doc_id"] for r in left.collect()} == {i for i, c in enumerate(root) if i == c}
 
 
+def test_near_duplicates_at_lower_similarity(spark):
+    # Pairs that share 100 of 200 words.
+    rows = [(2 * k + side, " ".join(f"p{k}w{i}" for i in range(50 * side, 150 + 50 * side))) for k in range(40) for side in (0, 1)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, percent=50).collect()
+    assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in found)
+    assert band_rows(80) == 6
+    with pytest.raises(ValueError):
+        band_rows(2)
+
+
 def test_sketch_estimates_similarity():
     r = np.random.default_rng(0)
     pool = [r.integers(0, 1 << 62, 900).astype(np.uint64) for _ in range(60)]

@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.byte_pairs import decode_ids, encode_texts, read_ranks
+from eventlens.llm.divergence import source_divergence
 from eventlens.llm.licenses import scan_licenses
 from eventlens.llm.line_dedup import drop_repeated_lines
 from eventlens.llm.near_dedup import near_duplicates
 from eventlens.llm.packing import pack_sequences
+from eventlens.llm.phrases import collocations
 from eventlens.llm.quality import QualityModel, fit_quality, quality_score
 from eventlens.llm.sharding import hilbert_shards
 from eventlens.llm.token_files import ids_crc32, read_token_files, write_token_files
 from eventlens.llm.token_pieces import token_pieces
 from eventlens.llm.vector_dedup import near_vectors
+from eventlens.llm.web_archive import header_field, page_of, read_archive, write_archive
 from eventlens.session import checkpoint_root
 from eventlens.sources.tables import read_table
 
@@ -101,3 +104,22 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that each document names or quotes, with the sentences that show it."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return scan_licenses(docs).select("doc_id", "licenses", "license_sentences")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages with each payload stored once, read the records back, and tell how each page is held."""
+    path = f"{checkpoint_root(spark)}/web-archive-{uuid.uuid4().hex}"
+    write_archive(read_table(spark, sf_dir, "pages"), path)
+    return read_archive(spark, path).select(
+        "page_id", F.col("size").alias("payload_bytes"), F.col("sha1").alias("payload_digest"),
+        header_field("header", "WARC-Type").alias("record_type"), page_of(header_field("header", "WARC-Refers-To")).alias("refers_to"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words per language whose words keep together most."""
+    return collocations(read_table(spark, sf_dir, "documents").select("lang", "text"))
+
+
+def diverging_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ from one another, and the terms that each one overuses."""
+    return source_divergence(read_table(spark, sf_dir, "documents").select("lang", "source", "text"))

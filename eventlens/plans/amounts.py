@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.lines import parse_amounts
+from eventlens.functions.text import time_of_ms
 from eventlens.operators.episodes import trailing_sum, triggered_sums
 from eventlens.operators.ranking import top_k
 from eventlens.operators.windows import window_bounds
@@ -28,7 +29,7 @@ def tumbling_amount_sums(spark: SparkSession, folder: str, size: str = "1 hour")
     count (toward zero), then shown in units again.  It is null where an amount has
     more than 28 digits of cents.
     """
-    rows = window_bounds(amounts(spark, folder), F.timestamp_millis("ts"), size)
+    rows = window_bounds(amounts(spark, folder), time_of_ms(F.col("ts")), size)
     cents = F.round(F.col("amount") * 100).try_cast("decimal(28,0)")
     out = rows.groupBy("key", "window_start", "window_end").agg(
         F.sum("amount").alias("total"), F.count("*").alias("rows"),
@@ -41,7 +42,7 @@ def tumbling_amount_sums(spark: SparkSession, folder: str, size: str = "1 hour")
 def sliding_amount_sums(spark: SparkSession, folder: str, size: str = "1 hour",
                         slide: str = "15 minutes") -> DataFrame:
     """Amount totals per key over one-hour windows sliding every fifteen minutes."""
-    rows = window_bounds(amounts(spark, folder), F.timestamp_millis("ts"), size, slide)
+    rows = window_bounds(amounts(spark, folder), time_of_ms(F.col("ts")), size, slide)
     return rows.groupBy("key", "window_start", "window_end").agg(
         F.sum("amount").alias("total"), F.count("*").alias("rows"), F.max("amount").alias("max_amount"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.orders import is_big, is_small, parse_goods, parse_orders, parse_orders_strict
+from eventlens.functions.text import time_of_ms
 from eventlens.operators.joins import asof_enrich, broadcast_enrich, dimension_snapshot, interval_match, pair_once
 from eventlens.operators.ranking import top_n_per_group
 from eventlens.operators.windows import window_bounds
@@ -91,7 +92,7 @@ def order_goods_asof(spark: SparkSession, folder: str) -> DataFrame:
 def _big_window_orders(spark: SparkSession, folder: str, size: str) -> DataFrame:
     o = orders(spark, folder).where(is_big(F.col("topic")))
     o = o.where(F.col("ts").isNotNull() & F.col("city_id").isNotNull() & F.col("price").isNotNull())
-    return window_bounds(o, F.timestamp_millis("ts"), size)
+    return window_bounds(o, time_of_ms(F.col("ts")), size)
 
 
 def top_city_spenders(spark: SparkSession, folder: str, n: int = 100, size: str = "5 minutes") -> DataFrame:
@@ -101,7 +102,7 @@ def top_city_spenders(spark: SparkSession, folder: str, n: int = 100, size: str
 
 def rank_spenders(rows: DataFrame, n: int = 100) -> DataFrame:
     """Spend per (window, city, user) ranked within (window, city); ties by user id as text."""
-    cost = rows.groupBy("window_start", "window_end", "city_id", "user_id").agg(F.sum("price").alias("cost"))
+    cost = rows.groupBy("window_start", "window_end", "city_id", "user_id").agg(F.try_sum("price").alias("cost"))
     ranked = top_n_per_group(cost, ["window_start", "window_end", "city_id"],
                              [F.col("cost").desc(), F.col("user_id").asc()], n)
     return ranked.select("window_start", "window_end", "city_id", "user_id", "cost", "rank")
@@ -111,4 +112,4 @@ def city_window_spend(spark: SparkSession, folder: str, size: str = "5 minutes")
     """Spend, order count and distinct users per city and five-minute window."""
     rows = _big_window_orders(spark, folder, size)
     return rows.groupBy("window_start", "window_end", "city_id").agg(
-        F.sum("price").alias("spend"), F.count("*").alias("orders"), F.count_distinct("user_id").alias("users"))
+        F.try_sum("price").alias("spend"), F.count("*").alias("orders"), F.count_distinct("user_id").alias("users"))

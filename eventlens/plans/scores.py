@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.text import time_of_ms
 from eventlens.operators.lateness import (allowed_lateness_emissions, is_late, lateness_class,
                                           with_watermark_at_arrival)
 from eventlens.operators.sequence import SEQUENCE_SLICE_ROWS, sequence_slice
@@ -42,7 +43,7 @@ def _split(slice_rows: int):
 
 
 def _hourly(df: DataFrame) -> DataFrame:
-    return window_bounds(df, F.timestamp_millis("ts_ms"), HOUR)
+    return window_bounds(df, time_of_ms(F.col("ts_ms")), HOUR)
 
 
 # ---------------------------------------------------------------- count windows
@@ -183,7 +184,7 @@ def window_rows_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sessions
 
-DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 
 
 def _session_columns(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -194,7 +195,7 @@ def _session_columns(df: DataFrame, keys: list[str]) -> DataFrame:
 def score_session_windows(spark: SparkSession, folder: str, gap_ms: int = 120_000) -> DataFrame:
     """Score totals per class over event-time sessions with a two-minute gap."""
     s = session_totals(score_rows(spark, folder), ["class_name"], F.col("ts_ms"), F.lit(gap_ms),
-                       split_width=DAY_MS, measures={"total": F.col("score")})
+                       split_width=30 * gap_ms, measures={"total": F.col("score")})
     return _session_columns(s, ["class_name"])
 
 
@@ -202,13 +203,13 @@ def score_dynamic_gap_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions per class where each row carries its own gap in milliseconds."""
     rows = score_rows(spark, folder).where(F.col("gap_ms").isNotNull())
     s = session_totals(rows, ["class_name"], F.col("ts_ms"), F.col("gap_ms").cast("long"),
-                       split_width=DAY_MS, measures={"total": F.col("score")})
+                       split_width=HOUR_MS, measures={"total": F.col("score")})
     return _session_columns(s, ["class_name"])
 
 
 def global_score_sessions(spark: SparkSession, folder: str, gap_ms: int = 120_000) -> DataFrame:
     """Sessions over all score rows together (no key), with a two-minute gap."""
-    rows = assign_sessions(score_rows(spark, folder), [], F.col("ts_ms"), F.lit(gap_ms), split_width=DAY_MS // 4)
+    rows = assign_sessions(score_rows(spark, folder), [], F.col("ts_ms"), F.lit(gap_ms), split_width=30 * gap_ms)
     return (rows.groupBy("session_start", "session_end")
             .agg(F.count("*").alias("rows"), F.sum("score").alias("total"),
                  F.count_distinct("class_name").alias("classes"))

@@ -249,16 +249,16 @@ def arrival_sessions(spark: SparkSession, folder: str, gap_s: int = 10) -> DataF
     """Per message key, sessions of arrival time with a ten-second gap."""
     raw = track_msgs(spark, folder).where(F.col("msg_key").isNotNull())
     gap_us = gap_s * 1_000_000
-    s = session_totals(raw, ["msg_key"], F.unix_micros("arrived_at"), F.lit(gap_us), split_width=3600 * 1_000_000)
+    s = session_totals(raw, ["msg_key"], F.unix_micros("arrived_at"), F.lit(gap_us), split_width=60 * gap_us)
     return s.select("msg_key", F.timestamp_micros("session_start").alias("session_start"),
                     F.timestamp_micros("session_end").alias("session_end"), F.col("rows").alias("messages"))
 
 
 def user_event_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
     """Per user, sessions of event time with a thirty-minute inactivity gap."""
-    flat = flatten(track_msgs(spark, folder)).where(F.col("user_id").isNotNull() & F.col("event_ms").isNotNull())
+    flat = flatten(track_msgs(spark, folder)).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     gap = gap_minutes * 60_000
-    s = session_totals(flat, ["user_id"], F.col("event_ms"), F.lit(gap), split_width=24 * 3_600_000)
+    s = session_totals(flat, ["user_id"], F.col("event_ms"), F.lit(gap), split_width=8 * gap)
     return s.select("user_id", F.timestamp_millis("session_start").alias("session_start"),
                     F.timestamp_millis("session_end").alias("session_end"),
                     F.col("rows").alias("events"),

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.functions.text import time_of_ms
 from eventlens.operators.sequence import keyed_scan
 from eventlens.sources.sinks import write_batch
 
@@ -42,7 +43,8 @@ class ExactWindowJob:
 
     ``prepare`` turns raw batch rows into rows with ``ts_ms`` (event time),
     the ``order`` columns (arrival order) and the ``groups`` and ``measure``
-    columns; only those rows move the watermark.  ``rank`` turns closed
+    columns; only those rows move the watermark.  ``split`` never falls along ``order`` and
+    spreads a batch over tasks.  ``rank`` turns closed
     window aggregates (``window_start``, ``window_end``, groups, ``value``)
     into output rows.
     """
@@ -52,6 +54,7 @@ class ExactWindowJob:
     order: Sequence[str]
     groups: Sequence[str]
     measure: Column
+    split: Column
     size_ms: int
     lag_ms: int
     rank: Callable[[DataFrame], DataFrame]
@@ -78,8 +81,8 @@ class ExactWindowJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         windows, mark = self._read_state(spark, batch_id)
-        rows = self.prepare(batch).withColumn("_v", self.measure)
-        scanned = keyed_scan(rows, [], list(self.order), F.lit(0), max_before={"ts": F.col("ts_ms")})
+        rows = self.prepare(batch).where(time_of_ms(F.col("ts_ms")).isNotNull()).withColumn("_v", self.measure)
+        scanned = keyed_scan(rows, [], list(self.order), self.split, max_before={"ts": F.col("ts_ms")})
         prior = F.greatest(F.col("before_ts"), F.lit(mark).cast("long"))
         start = F.floor(F.col("ts_ms") / F.lit(self.size_ms)) * self.size_ms
         judged = (scanned.withColumn("_start", start.cast("long"))
@@ -90,9 +93,9 @@ class ExactWindowJob:
         fresh = (judged.where(~F.col("_late"))
                  .groupBy(F.timestamp_millis("_start").alias("window_start"),
                           F.timestamp_millis(F.col("_start") + self.size_ms).alias("window_end"), *self.groups)
-                 .agg(F.sum("_v").alias("value")))
+                 .agg(F.try_sum("_v").alias("value")))
         merged = (windows.unionByName(fresh).groupBy("window_start", "window_end", *self.groups)
-                  .agg(F.sum("value").alias("value")))
+                  .agg(F.try_sum("value").alias("value")))
         top = judged.agg(F.max("ts_ms").alias("m")).first()["m"]
         new_mark = max(v for v in (mark, top) if v is not None) if (mark is not None or top is not None) else None
         if new_mark is None:

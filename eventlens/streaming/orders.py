@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.lines import parse_behavior
 from eventlens.functions.orders import is_big, is_small, parse_goods, parse_orders
 from eventlens.operators.joins import asof_enrich, dimension_snapshot
+from eventlens.operators.sequence import arrival_slice, sequence_slice
 from eventlens.plans.behavior import rank_hot_items, views
 from eventlens.plans.orders import rank_spenders
 from eventlens.sources.sinks import start_file_sink, write_batch
@@ -28,7 +29,7 @@ def top_spenders_job(root: str, n: int = 100, delay_ms: int = 10_000) -> ExactWi
         return rank_spenders(closed.withColumnRenamed("value", "price"), n)
 
     return ExactWindowJob(root=root, prepare=prepare, order=["arrived_at", "record_id"],
-                          groups=["city_id", "user_id"], measure=F.col("price"), size_ms=FIVE_MINUTES_MS,
+                          groups=["city_id", "user_id"], measure=F.col("price"), split=arrival_slice(F.col("arrived_at")), size_ms=FIVE_MINUTES_MS,
                           lag_ms=delay_ms, rank=rank,
                           state_schema="window_start timestamp, window_end timestamp, city_id int, "
                                        "user_id string, value bigint")
@@ -43,7 +44,7 @@ def hot_items_job(root: str, n: int = 3) -> ExactWindowJob:
         return rank_hot_items(closed.withColumnRenamed("value", "view_count"), n)
 
     return ExactWindowJob(root=root, prepare=prepare, order=["line_id"], groups=["item_id"],
-                          measure=F.lit(1).cast("long"), size_ms=FIVE_MINUTES_MS, lag_ms=1, rank=rank,
+                          measure=F.lit(1).cast("long"), split=sequence_slice(F.col("line_id"), 1 << 16), size_ms=FIVE_MINUTES_MS, lag_ms=1, rank=rank,
                           state_schema="window_start timestamp, window_end timestamp, item_id long, value bigint")
 
 

@@ -1,4 +1,4 @@
-"""Continuous order jobs: top spenders, as-of goods names, order matching."""
+"""Continuous order jobs: top spenders and as-of goods names; hot items as well."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.lines import parse_behavior
-from eventlens.functions.orders import is_big, is_small, parse_goods, parse_orders
+from eventlens.functions.orders import is_big, parse_goods, parse_orders
 from eventlens.operators.joins import asof_enrich, dimension_snapshot
 from eventlens.operators.sequence import arrival_slice, sequence_slice
 from eventlens.plans.behavior import rank_hot_items, views
 from eventlens.plans.orders import rank_spenders
-from eventlens.sources.sinks import start_file_sink, write_batch
+from eventlens.sources.sinks import write_batch
 from eventlens.streaming.exact_windows import ExactWindowJob
 
 FIVE_MINUTES_MS = 300_000
@@ -89,34 +89,3 @@ class GoodsAsofJob:
         """Run over the present input and stop, or as ``trigger`` says, such as ``{"processingTime": "1 minute"}``."""
         return (stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def order_match_stream(orders: DataFrame, within_s: int = 60, delay: str = "1 hour") -> DataFrame:
-    """Stream-stream full outer join of big and small orders by id within ``within_s`` seconds.
-
-    Both sides carry an event-time watermark, so Spark keeps each row in join
-    state only until no partner can still arrive; a row that found no partner
-    is then emitted as ``big_only`` or ``small_only``.  Rows later than the
-    watermark are dropped, as in any watermarked stream.
-    """
-    o = parse_orders(orders).where(F.col("ts").isNotNull() & F.col("order_id").isNotNull())
-    o = o.withColumn("event_time", F.timestamp_millis("ts"))
-    big = (o.where(is_big(F.col("topic"))).select(
-        F.col("order_id").alias("b_order_id"), F.col("record_id").alias("big_record_id"),
-        F.col("ts").alias("big_ts"), F.col("event_time").alias("b_time")).withWatermark("b_time", delay))
-    small = (o.where(is_small(F.col("topic"))).select(
-        F.col("order_id").alias("s_order_id"), F.col("record_id").alias("small_record_id"),
-        F.col("ts").alias("small_ts"), F.col("event_time").alias("s_time")).withWatermark("s_time", delay))
-    cond = ((F.col("b_order_id") == F.col("s_order_id"))
-            & (F.col("s_time") >= F.col("b_time") - F.expr(f"INTERVAL {within_s} SECONDS"))
-            & (F.col("s_time") <= F.col("b_time") + F.expr(f"INTERVAL {within_s} SECONDS")))
-    j = big.join(small, cond, "full_outer")
-    status = (F.when(F.col("big_record_id").isNotNull() & F.col("small_record_id").isNotNull(), "matched")
-              .when(F.col("small_record_id").isNull(), "big_only").otherwise("small_only"))
-    return j.select(F.coalesce("b_order_id", "s_order_id").alias("order_id"), status.alias("status"),
-                    "big_record_id", "small_record_id", "big_ts", "small_ts")
-
-
-def run_order_match(orders: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Start order matching over the stream of both order topics."""
-    return start_file_sink(order_match_stream(orders), path, checkpoint)

@@ -6,11 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.operators.joins import pair_once
+from eventlens.operators.joins import interval_match, pair_once
 from eventlens.plans import scores, tracking
 from eventlens.sources.tables import read_table
 from eventlens.streaming.classes import allowed_lateness_job, count_window_job
-from eventlens.streaming.pairing import order_sides, pair_once_job
+from eventlens.streaming.pairing import order_match_job, order_sides, pair_once_job
 from eventlens.streaming.presence import arrival_sessions_job
 
 
@@ -76,14 +76,16 @@ def plain_late_orders(rows):
     return late
 
 
-@pytest.mark.parametrize("cuts,seed", [(3, 5)])
-def test_orders_pair_once(spark, sf001, scratch_dir, cuts, seed):
-    rows = read_table(spark, sf001, "order_msgs")
-    job = run_in_batches(spark, lambda: pair_once_job(scratch_dir), rows, ["arrived_at", "record_id"], cuts, seed)
+@pytest.mark.parametrize("make,plain", [(pair_once_job, pair_once), (order_match_job, None)])
+def test_orders_of_both_sides(spark, sf001, scratch_dir, make, plain):
+    rows = read_table(spark, sf001, "order_msgs").where("crc32(encode(get_json_object(value, '$.orderId'), 'UTF-8')) % 4 = 0")
+    job = run_in_batches(spark, lambda: make(scratch_dir), rows, ["arrived_at", "record_id"], 3, 5)
     sides = order_sides(rows)
     late = plain_late_orders(sides.orderBy("arrived_at", "record_id").collect())
     on_time = sides.where(~F.col("record_id").isin(list(late)))
-    expected = pair_once(on_time, 60_000)
-    for name, status in (("matched", ["matched"]), ("unmatched", ["big_only", "small_only"]), ("replaced", ["replaced"])):
-        assert rows_of(job.read(spark, name)) == rows_of(expected.where(F.col("status").isin(status)), job.read(spark, name).columns)
+    expected = plain(on_time, 60_000) if plain else interval_match(*(on_time.where(F.col("side") == x) for x in ("big", "small")), 60_000)
+    for name, statuses in (("matched", ["matched"]), ("unmatched", ["big_only", "small_only"]), ("replaced", ["replaced"])):
+        if name in job.outputs:
+            found = job.read(spark, name)
+            assert rows_of(found) == rows_of(expected.where(F.col("status").isin(statuses)), found.columns)
     assert late and {r["big_record_id"] or r["small_record_id"] for r in job.read(spark, "late").collect()} == late

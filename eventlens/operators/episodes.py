@@ -70,7 +70,7 @@ def _groups(pdf: pd.DataFrame, keys: list[str], order: list[str]):
 
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame.from_records(rows, columns=columns) if rows else pd.DataFrame({c: [] for c in columns})
+    return pd.DataFrame.from_records(rows, columns=columns) if rows else pd.DataFrame()
 
 
 def _block_summaries(horizon: int, threshold: float, width: int):

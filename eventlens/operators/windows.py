@@ -187,7 +187,7 @@ def apply_per_group(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFra
         parts = [fn(group) for _, group in pdf.groupby(keys, sort=False, dropna=False)]
         parts = [p for p in parts if len(p)]
         if not parts:
-            return pd.DataFrame({c: [] for c in names})
+            return pd.DataFrame()
         return pd.concat(parts, ignore_index=True)[names]
 
     return apply_buckets(df, keys, run, schema)

@@ -1,92 +1,45 @@
-"""Triggered amount episodes over a stream, closed by event-time timers."""
+"""Triggered amount episodes over a stream of amount lines."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.functions.lines import parse_amounts
-from eventlens.sources.sinks import start_file_sink
-
-EPISODE_OUT = "key string, opened_line_id long, opened_ts long, rows long, total double"
-EPISODE_STATE = "opened_line_id long, opened_ts long, rows long, total double"
-
+from eventlens.functions.text import time_of_ms
+from eventlens.operators.episodes import triggered_sums
+from eventlens.operators.sequence import keyed_scan, sequence_slice
+from eventlens.streaming.carried import END, CarriedStream, Step, raised
 
-def _episode_fold(horizon: int, threshold: float):
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        closed: list[tuple] = []
-        if state.hasTimedOut:
-            closed.append(state.get)
-            state.remove()
-            yield _frame(key[0], closed)
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "line_id"])
-        ts = rows["ts"].to_numpy(dtype="int64")
-        amount = rows["amount"].to_numpy(dtype="float64")
-        ids = rows["line_id"].to_numpy(dtype="int64")
-        i = 0
-        current = list(state.get) if state.exists else None
-        if current is not None:
-            end = int(np.searchsorted(ts, current[1] + horizon, side="right"))
-            current[2] += end
-            current[3] += float(amount[:end].sum())
-            i = end
-            if i < len(ts):
-                closed.append(tuple(current))
-                current = None
-        openers = np.flatnonzero(amount < threshold)
-        while current is None:
-            j = int(np.searchsorted(openers, i))
-            if j >= len(openers):
-                break
-            o = int(openers[j])
-            end = int(np.searchsorted(ts, ts[o] + horizon, side="right"))
-            episode = [int(ids[o]), int(ts[o]), end - o, float(amount[o:end].sum())]
-            if end < len(ts):
-                closed.append(tuple(episode))
-                i = end
-            else:
-                current = episode
-        if current is not None:
-            state.update(tuple(current))
-            state.setTimeoutTimestamp(current[1] + horizon + 1)
-        elif state.exists:
-            state.remove()
-        yield _frame(key[0], closed)
-    return fold
+LINES = "key string, ts long, line_id long, amount double"
+EPISODES = "key string, opened_line_id long, opened_ts long, rows long, total double"
 
 
-def _frame(key: str, episodes: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame({
-        "key": pd.Series([key] * len(episodes), dtype="object"),
-        "opened_line_id": np.asarray([e[0] for e in episodes], dtype="int64"),
-        "opened_ts": np.asarray([e[1] for e in episodes], dtype="int64"),
-        "rows": np.asarray([e[2] for e in episodes], dtype="int64"),
-        "total": np.asarray([e[3] for e in episodes], dtype="float64"),
-    })
+def triggered_sums_job(root: str, horizon_ms: int = 120_000, threshold: float = 100.0, delay_ms: int = 7_200_000) -> CarriedStream:
+    """Episode sums per key: an amount under ``threshold`` opens one, which takes every amount of the next ``horizon_ms``.
 
-
-def triggered_sums_stream(lines: DataFrame, horizon_ms: int = 120_000, threshold: float = 100.0,
-                          delay: str = "2 hours") -> DataFrame:
-    """Episode sums per key over a stream of amount lines.
-
-    An open episode lives in state with an event-time timer at its end; when
-    the watermark passes the timer the episode is emitted.  Lines later than
-    the watermark delay are dropped, as in any watermarked stream; lines
-    within it are ordered by ``(ts, line_id)`` inside each micro-batch.
+    Lines are held until the watermark, ``delay_ms`` behind the largest time so
+    far, has passed them, since an earlier line could still open another episode.
+    An episode is written once the watermark has passed its end.  Outputs: ``episodes``, and ``late`` with
+    the lines that the watermark had passed on arrival, which count in no episode.
     """
-    a = parse_amounts(lines).where("valid").select("key", "ts", "line_id", "amount")
-    a = a.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", delay)
-    return a.groupBy("key").applyInPandasWithState(
-        _episode_fold(horizon_ms, threshold), EPISODE_OUT, EPISODE_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
 
-def run_triggered_sums(lines: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    return start_file_sink(triggered_sums_stream(lines), path, checkpoint)
+    def step(batch: DataFrame, state: DataFrame, marks: dict[str, int], ended: bool) -> Step:
+        lines = parse_amounts(batch).where(F.col("valid") & time_of_ms(F.col("ts")).isNotNull()).select(*state.columns)
+        seen = keyed_scan(lines, [], ["line_id"], sequence_slice(F.col("line_id")), max_before={"ts": F.col("ts")})
+        wm = F.greatest("before_ts", F.lit(marks.get("ts")).cast("long")) - delay_ms - 1
+        judged = seen.withColumn("is_late", F.coalesce(F.col("ts") <= wm, F.lit(False))).persist()
+        marks = raised(marks, judged.agg(F.max("ts").alias("ts")).first().asDict())
+        settled = END if ended else marks.get("ts", -END) - delay_ms - 1
+        pool = state.unionByName(judged.where("not is_late").select(*state.columns)).persist()
+        due = pool.where(F.col("ts") <= F.lit(settled))
+        episodes = triggered_sums(due, horizon_ms, threshold, 24 * 3_600_000).persist()
+        over = F.col("opened_ts") <= F.lit(settled - horizon_ms)
+        # A key has one unfinished episode at most; its lines wait with those that the watermark hasn't passed.
+        unfinished = episodes.where(~over).select("key", "opened_ts", "opened_line_id")
+        waiting = (due.join(unfinished, "key").where("ts > opened_ts or ts = opened_ts and line_id >= opened_line_id")
+                   .select(*state.columns))
+        return Step({"episodes": episodes if ended else episodes.where(over), "late": judged.where("is_late").select(*state.columns)},
+                    pool.where(F.col("ts") > F.lit(settled)).unionByName(waiting), marks, [judged, pool, episodes])
+
+    return CarriedStream(root, step, LINES, {"episodes": EPISODES, "late": LINES})

@@ -1,7 +1,8 @@
-"""Continuous jobs over timed score rows: revised hourly sums and count windows."""
+"""Continuous jobs over timed score rows: revised hourly sums, count windows and sessions."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,3 +93,63 @@ def count_window_job(root: str, n: int = 3) -> CarriedStream:
                     marks, [placed])
 
     return CarriedStream(root, step, "class_name string, groups long, row_id long, score long", {"sums": COUNTED})
+
+
+SESSIONS = "first_row_id long, class_name string, session_start timestamp, session_end timestamp, rows long, total long"
+OPEN = "class_name string, row_id long, start_ms long, end_ms long, rows long, total long"
+
+
+def _follow(gap_ms: int, now: int):
+    """Follow the rows of one class through its open sessions; returns sessions and late rows with what became of them."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("row_id")
+        known = rows["wm"].isna() & rows["held"]
+        live = [tuple(r) for r in rows.loc[known, ["row_id", "start_ms", "end_ms", "rows", "total"]].itertuples(index=False)]
+        found = []
+        for row_id, start, end, n, score, wm in rows.loc[~known, ["row_id", "start_ms", "end_ms", "rows", "total", "wm"]].itertuples(index=False):
+            if wm == wm:  # null before the first row
+                found += [("closed", *s) for s in live if s[2] - 1 <= wm]
+                live = [s for s in live if s[2] - 1 > wm]
+            met = [s for s in live if s[1] <= end and s[2] >= start]
+            if not met and end - 1 <= wm:
+                found.append(("late", row_id, start, end, n, score))
+                continue
+            live = [s for s in live if s not in met]
+            ids, starts, ends, counts, scores = zip((row_id, start, end, n, score), *met)
+            live.append((min(ids), min(starts), max(ends), sum(counts), sum(scores)))
+        found += [("closed" if s[2] - 1 <= now else "open", *s) for s in live]
+        out = pd.DataFrame(found, columns=["fate", "row_id", "start_ms", "end_ms", "rows", "total"])
+        out.insert(0, "class_name", rows["class_name"].iloc[0])
+        return out
+
+    return run
+
+
+def score_sessions_job(root: str, gap_ms: int = 120_000) -> CarriedStream:
+    """Score totals per class over sessions of event time that close for good once the watermark passes their gap.
+
+    The watermark at a row is the largest time of all earlier rows less the gap
+    and a millisecond.  A row joins the open sessions of its class that it touches, never closed ones, so the order
+    of arrival matters and a task follows the rows that one class has in a micro-batch.  The trigger bounds those.
+    Outputs: ``sessions``, and ``late`` with rows whose own session would be over already.
+    """
+
+    def step(batch: DataFrame, state: DataFrame, marks: dict[str, int], ended: bool) -> Step:
+        rows = batch.select("row_id", "class_name", "ts_ms", "score").where(time_of_ms(F.col("ts_ms")).isNotNull())
+        seen = keyed_scan(rows, [], ["row_id"], sequence_slice(F.col("row_id")), max_before={"ts": F.col("ts_ms")}).persist()
+        wm = F.greatest("before_ts", F.lit(marks.get("ts")).cast("long")) - gap_ms - 1
+        marks = raised(marks, seen.agg(F.max("ts_ms").alias("ts")).first().asDict())
+        now = END if ended else marks.get("ts", -END) - gap_ms - 1
+        fresh = seen.where("score is not null").select(
+            "class_name", "row_id", F.col("ts_ms").alias("start_ms"), (F.col("ts_ms") + gap_ms).alias("end_ms"),
+            F.lit(1).cast("long").alias("rows"), F.col("score").alias("total"), wm.alias("wm"), F.lit(False).alias("held"))
+        both = fresh.unionByName(state.withColumns({"wm": F.lit(None).cast("long"), "held": F.lit(True)}))
+        done = both.groupBy("class_name").applyInPandas(_follow(gap_ms, now), f"fate string, {OPEN}").persist()
+        sessions = done.where("fate = 'closed'").select(
+            F.col("row_id").alias("first_row_id"), "class_name", F.timestamp_millis("start_ms").alias("session_start"),
+            F.timestamp_millis("end_ms").alias("session_end"), "rows", "total")
+        late = done.where("fate = 'late'").select("row_id", "class_name", F.col("start_ms").alias("ts_ms"), F.col("total").alias("score"))
+        return Step({"sessions": sessions, "late": late}, done.where("fate = 'open'").select(*state.columns), marks, [seen, done])
+
+    return CarriedStream(root, step, OPEN, {"sessions": SESSIONS, "late": "row_id long, class_name string, ts_ms long, score long"})

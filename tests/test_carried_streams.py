@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.joins import interval_match, pair_once
+from eventlens.functions.lines import parse_amounts
+from eventlens.operators.episodes import triggered_sums
 from eventlens.plans import scores, tracking
 from eventlens.sources.tables import read_table
-from eventlens.streaming.classes import allowed_lateness_job, count_window_job
+from eventlens.streaming.amounts import triggered_sums_job
+from eventlens.streaming.classes import allowed_lateness_job, count_window_job, score_sessions_job
 from eventlens.streaming.pairing import order_match_job, order_sides, pair_once_job
 from eventlens.streaming.presence import arrival_sessions_job
 
@@ -89,3 +92,53 @@ def test_orders_of_both_sides(spark, sf001, scratch_dir, make, plain):
             found = job.read(spark, name)
             assert rows_of(found) == rows_of(expected.where(F.col("status").isin(statuses)), found.columns)
     assert late and {r["big_record_id"] or r["small_record_id"] for r in job.read(spark, "late").collect()} == late
+
+
+def plain_sessions(rows, gap=120_000):
+    """Sessions and late rows, by walking the arrivals of all classes."""
+    top, live, closed, late = None, [], [], set()
+    for r in rows:
+        wm = None if top is None else top - gap - 1
+        top = r["ts_ms"] if top is None else max(top, r["ts_ms"])
+        if wm is not None:
+            closed += [s for s in live if s[3] - 1 <= wm]
+            live = [s for s in live if s[3] - 1 > wm]
+        if r["score"] is None:
+            continue
+        new = (r["row_id"], r["class_name"], r["ts_ms"], r["ts_ms"] + gap, 1, r["score"])
+        met = [s for s in live if s[1] == new[1] and s[2] <= new[3] and s[3] >= new[2]]
+        if not met and wm is not None and new[3] - 1 <= wm:
+            late.add(r["row_id"])
+            continue
+        live = [s for s in live if s not in met]
+        ids, names, starts, ends, counts, totals = zip(new, *met)
+        live.append((min(ids), names[0], min(starts), max(ends), sum(counts), sum(totals)))
+    return sorted(closed + live), late
+
+
+@pytest.mark.parametrize("cuts,seed", [(0, 1), (4, 7)])
+def test_score_sessions(spark, sf0001, scratch_dir, cuts, seed):
+    rows = read_table(spark, sf0001, "score_rows")
+    job = run_in_batches(spark, lambda: score_sessions_job(scratch_dir), rows, ["row_id"], cuts, seed)
+    sessions, late = plain_sessions(rows.orderBy("row_id").collect())
+    found = job.read(spark, "sessions").select("first_row_id", "class_name", F.unix_millis("session_start"), F.unix_millis("session_end"),
+                                               "rows", "total")
+    assert sorted(map(tuple, found.collect())) == sessions
+    assert late and {r["row_id"] for r in job.read(spark, "late").collect()} == late
+
+
+@pytest.mark.parametrize("cuts,delay_ms", [(4, 7_200_000), (4, 60_000)])
+def test_triggered_episodes(spark, sf0001, scratch_dir, cuts, delay_ms):
+    rows = read_table(spark, sf0001, "amount_lines")
+    job = run_in_batches(spark, lambda: triggered_sums_job(scratch_dir, delay_ms=delay_ms), rows, ["line_id"], cuts, 8)
+    late = [r["line_id"] for r in job.read(spark, "late").collect()]
+    lines = parse_amounts(rows).where("valid").select("line_id", "key", "ts", "amount")
+    top, expected_late = None, []
+    for r in lines.orderBy("line_id").collect():
+        if top is not None and r["ts"] <= top - delay_ms - 1:
+            expected_late.append(r["line_id"])
+        top = r["ts"] if top is None else max(top, r["ts"])
+    assert sorted(late) == expected_late and (late or delay_ms > 60_000)
+    expected = triggered_sums(lines.where(~F.col("line_id").isin(late)), 120_000, 100.0, 86_400_000)
+    columns = ["key", "opened_line_id", "opened_ts", "rows", F.round("total", 4).alias("total")]
+    assert rows_of(job.read(spark, "episodes"), columns) == rows_of(expected, columns)

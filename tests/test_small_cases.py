@@ -287,3 +287,23 @@ def test_huge_amounts_neither_end_a_run_nor_swallow_small_ones(spark, scratch_di
     assert sums == {1: (0.25, 1), 2: (1e18, 2), 3: (-0.05, 1), 4: (pytest.approx(-0.15), 2), 5: (1e300, 1)}
     means = {r["key"]: r["avg_truncated"] for r in amounts.tumbling_amount_sums(spark, scratch_dir).collect()}
     assert means == {"a": 5e17, "b": -0.07, "c": None}
+
+
+def test_oversized_values_leave_other_rows_alone(spark, scratch_dir):
+    # Times and prices made up to be far too large.
+    huge = 99_999_999_999_999_999
+    write(spark, scratch_dir, "amount_lines", [(1, "a,1000,x,2"), (2, f"a,{huge},x,3")], "line_id long, line string")
+    assert [r["total"] for r in amounts.tumbling_amount_sums(spark, scratch_dir).collect()] == [2]
+    assert [r["total"] for r in amounts.sliding_amount_sums(spark, scratch_dir).collect()] == [2] * 4
+    at = datetime(2024, 3, 4, tzinfo=timezone.utc)
+    values = [{"ts": ts, "orderId": "o", "userId": user, "price": price, "cityId": 1}
+              for ts, user, price in ((1000, "u", 5), (huge, "u", 7), (1000, "v", 2**63 - 1), (1000, "v", 2**63 - 1))]
+    write(spark, scratch_dir, "order_msgs", [(i, "big_orders", at, json.dumps(v)) for i, v in enumerate(values)],
+          "record_id long, topic string, arrived_at timestamp, value string")
+    assert [(r["user_id"], r["cost"]) for r in orders.top_city_spenders(spark, scratch_dir).collect()] == [("u", 5), ("v", None)]
+    assert [(r["spend"], r["orders"]) for r in orders.city_window_spend(spark, scratch_dir).collect()] == [(None, 3)]
+
+
+def test_no_episode_at_all(spark, scratch_dir):
+    write(spark, scratch_dir, "amount_lines", [(1, "a,1000,x,500")], "line_id long, line string")
+    assert amounts.triggered_amount_sum(spark, scratch_dir).collect() == []

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.llm.texts import raw
+from eventlens.llm.tokens import forget_words
 
 BLOCK = 1024  # bytes compressed at a time, so that a dictionary matters in long texts too
 DICTIONARY = 110_000  # bytes
@@ -127,6 +128,7 @@ def quality_score(model: QualityModel, text: str | Column) -> Column:
 
     @F.pandas_udf(T.DoubleType())
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_words()
         sizes = Sizes(model.good, model.bad) if len(model.weights) else None
         for texts in batches:
             if sizes is None or texts.empty:

@@ -8,6 +8,7 @@ only asks the tokenizer for new ones.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from array import array
@@ -17,9 +18,16 @@ from itertools import islice
 import numpy as np
 from tokenizers import Tokenizer
 
-MOST_CACHED = 600_000  # words a worker keeps; the half that it met first, mostly frequent ones, outlives a clear-out
-#: A word that ends in a letter or digit, and the symbols after it, which the tokenizers treat apart.
-_WITH_TAIL = re.compile(r"(.*[^\W_])([^\w\s']+)", re.DOTALL)
+MOST_CACHED = 112 << 20  # bytes of cached words in a worker
+#: Bytes that an entry takes besides its letters and ids: two objects, and its place in the dictionary.
+ENTRY = 190
+#: White space that reaches over the place where texts are cut; such texts go to the tokenizer whole.
+_LONG_GAP = re.compile(r"\s\s(?:\s|\Z)")
+#: Capitals whose lower case is more than another letter: sigma's depends on its place, dotted I has two marks.
+_PLACED = re.compile("[\u03a3\u0130]")
+STOPS = ".,;:!?"
+MARK = "\x01"  # stands between words where the ids don't show where words begin
+TOGETHER = 20_000  # new words that the tokenizer gets as one text
 
 
 @lru_cache(maxsize=2)
@@ -31,100 +39,116 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, exactly as the tokenizer does on the whole text."""
+    """Encodes texts to little-endian unsigned 32-bit ids, exactly as the tokenizer does on the whole text.
+
+    Texts are cut before each space and line feed.  Byte-level vocabularies put that character into the word's
+    ids; for others, which only cut there, it is dropped.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        self.line_end = self.whole(["\n"])[0]
-        #: Byte-level vocabularies put the space before a word into its tokens; others only cut there.
-        self.space = " " if self.line_end else ""
+        self.keeps_space = bool(self.whole(["\n"])[0])
+        vocabulary = self.tokenizer.get_vocab()
+
+        def marked(ids) -> np.ndarray:
+            return np.isin(np.arange(max(vocabulary.values()) + 1), list(ids))
+
+        #: By id, whether it starts a word with its space or line feed, whether it ends a word, and whether it is the mark.
+        self.starts = marked(i for token, i in vocabulary.items() if token[0] in "\u0120\u010a")
+        self.ends = marked(i for token, i in vocabulary.items() if token.endswith("</w>"))
+        self.mark = marked(np.frombuffer(self.whole([MARK])[0], np.uint32))
         self.folds_case = self.whole(["A"]) == self.whole(["a"])
-        ends = {i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")}
-        #: By id, whether it ends a word; null for vocabularies that don't mark that.
-        self.ends_word = np.isin(np.arange(max(ends) + 1), list(ends)) if ends and not self.space else None
-        self.first: dict[str, bytes] = {}  # ids of words that start a line
-        self.later = {} if self.space else self.first  # ids of words after a space, with that space
+        self.ids: dict[str, bytes] = {}
+        self.held = 0
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """Ids as the tokenizer gives them, without the cache."""
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def _each(self, words: list[str]) -> list[bytes]:
-        """Ids of each word.  Words of letters alone are encoded as one text where its ids show their ends."""
-        plain = [w for w in words if w.isalpha()] if self.ends_word is not None else []
-        ids = np.frombuffer(self.whole([" ".join(plain)])[0], np.uint32)
-        cuts = np.flatnonzero(self.ends_word[np.minimum(ids, len(self.ends_word) - 1)]) + 1 if len(ids) else []
-        if len(cuts) != len(plain) or not plain:
+    def _together(self, words: list[str], between: str, edges: np.ndarray) -> list[bytes]:
+        """Ids of words that are encoded as one text and cut apart again, where ``edges`` says."""
+        ids = np.frombuffer(self.whole([between.join(words)])[0], np.uint32)
+        at = np.flatnonzero(edges[ids])
+        if edges is self.starts:
+            begin, end = at, np.append(at[1:], len(ids))
+        elif edges is self.ends:
+            begin, end = np.append(0, at[:-1] + 1), at + 1
+        else:
+            begin, end = np.append(0, at + 1), np.append(at, len(ids))
+        if len(end) != len(words):
             return self.whole(words)
         held = ids.tobytes()
-        known = dict(zip(plain, (held[4 * a:4 * b] for a, b in zip([0, *cuts[:-1]], cuts))))
-        rest = [w for w in words if w not in known]
-        known.update(zip(rest, self.whole(rest)))
-        return [known[w] for w in words]
-
-    def _stem(self, word: str) -> str:
-        return word.lower() if self.folds_case and "\u03a3" not in word else word  # capital sigma depends on its place
-
-    def _learn(self, new: set[str], cache: dict[str, bytes], space: str) -> None:
-        """Put new words into a cache; what trails a word is encoded apart, so each stem is encoded once."""
-        cut = {}
-        for word in new:
-            tail = None if word[-1].isalnum() else _WITH_TAIL.fullmatch(word)
-            cut[word] = (self._stem(tail[1]), tail[2]) if tail else (self._stem(word), "")
-        stems = list({stem for stem, _ in cut.values()} - cache.keys())
-        cache.update(zip(stems, self._each([space + stem for stem in stems])))
-        tails = list({tail for _, tail in cut.values()})
-        ids = dict(zip(tails, self.whole(tails)))
-        cache.update([(word, cache[stem] + ids[tail]) for word, (stem, tail) in cut.items()])
+        return [held[a:b] for a, b in zip((4 * begin).tolist(), (4 * end).tolist())]
+
+    def _learn(self, new: set[str]) -> None:
+        """Put new words into the cache.  Stops after a letter or digit are tokens of their own, so each stem is encoded once."""
+        stems = {w: stem for w in new if len(stem := w.rstrip(STOPS)) < len(w) and stem[-1:].isalnum()}
+        tails = list({w[len(stem):] for w, stem in stems.items()})
+        new = new.difference(stems).union(set(stems.values()).difference(self.ids))
+        if self.keeps_space:
+            kinds = [([w for w in new if w[:1] in (" ", "\n") and not w[-1].isspace()], "", self.starts)]
+        else:
+            letters = {w for w in new if w.isalpha()} if self.ends.any() else set()
+            kinds = [(list(letters), " ", self.ends), ([w for w in new - letters if w and MARK not in w], f" {MARK} ", self.mark)]
+        for plain, between, edges in kinds:
+            new = new.difference(plain)
+            for at in range(0, len(plain), TOGETHER):
+                self._keep(plain[at:at + TOGETHER], self._together(plain[at:at + TOGETHER], between, edges))
+        self._keep(list(new), self.whole(list(new)))
+        ends = dict(zip(tails, self.whole(tails)))
+        self._keep(list(stems), [self.ids[stem] + ends[w[len(stem):]] for w, stem in stems.items()])
+
+    def _keep(self, words: list[str], ids: list[bytes]) -> None:
+        self.ids.update(zip(words, ids))
+        self.held += ENTRY * len(words) + sum(map(len, words)) + sum(map(len, ids))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text.
-
-        Texts whose white space is more than single spaces and line feeds between words go to the tokenizer whole.
-        """
-        for cache in (self.first, self.later):
-            if len(cache) > MOST_CACHED:
-                kept = dict(islice(cache.items(), MOST_CACHED // 2))
-                cache.clear()
-                cache.update(kept)
-        found, odd, gaps = [], [], []
-        new_first, new_later = set(), set()
-        for text in texts:
-            words = text.split()
-            if " ".join(words) != text.replace("\n", " "):
-                odd.append(len(found))
-                found.append(text)
+        """Ids of each text."""
+        if self.held > MOST_CACHED:  # keep the half that was met first, mostly frequent words
+            self.ids = dict(islice(self.ids.items(), len(self.ids) // 2))
+            self.held //= 2
+        collects = gc.isenabled()
+        gc.disable()  # the many short-lived objects below hold no cycles
+        try:
+            return self._encode(texts)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found, odd, cut, new = [b""] * len(texts), [], [], set()
+        for k, text in enumerate(texts):
+            if self.keeps_space and _LONG_GAP.search(text) or "\0" in text:
+                odd.append(k)
                 continue
-            ids, starts = list(map(self.later.get, words)), []
-            if self.space and words:
-                at = 0
-                for line in text.split("\n"):
-                    starts.append(at)
-                    ids[at] = self.first.get(words[at])
-                    at += line.count(" ") + 1
-                new_first.update(words[at] for at in starts if ids[at] is None)
+            if self.folds_case and not _PLACED.search(text):
+                text = text.lower()
+            if self.keeps_space:
+                words = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+            else:
+                words = text.replace(" ", "\0").replace("\n", "\0").split("\0")
+            ids = list(map(self.ids.get, words))
             if None in ids:
-                held, begins = [k for k, x in enumerate(ids) if x is None], set(starts)
-                new_later.update(words[k] for k in held if k not in begins)
-                gaps.append((ids, [(k, words[k], self.first if k in begins else self.later) for k in held]))
-            found.append((ids, starts[1:]))
-        self._learn(new_first, self.first, "")
-        self._learn(new_later, self.later, self.space)
-        for ids, held in gaps:
-            for k, word, cache in held:
-                ids[k] = cache[word]
-        for k, ids in zip(odd, self.whole([found[k] for k in odd])):
+                new.update([word for word, x in zip(words, ids) if x is None])
+                cut.append((k, words))
+            else:
+                found[k] = b"".join(ids)
+        self._learn(new)
+        for k, words in cut:
+            found[k] = b"".join(map(self.ids.__getitem__, words))
+        for k, ids in zip(odd, self.whole([texts[k] for k in odd])):
             found[k] = ids
-        return [x if isinstance(x, bytes) else self._joined(*x) for x in found]
-
-    def _joined(self, ids: list[bytes], starts: list[int]) -> bytes:
-        for at in starts:
-            ids[at] = self.line_end + ids[at]
-        return b"".join(ids)
+        return found
 
 
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of this worker process for the tokenizer file at ``path``."""
     return TextEncoder(path)
+
+
+def forget_words() -> None:
+    """Free what earlier jobs left in this worker process, which Spark uses again for others."""
+    text_encoder.cache_clear()
+    load_tokenizer.cache_clear()

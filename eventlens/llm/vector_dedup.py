@@ -24,7 +24,7 @@ from eventlens.llm.components import components
 from eventlens.session import saved
 
 MOST_PIVOTS = 4096
-LIST_BLOCK = 2048  # longer lists are compared block by block; as many vectors of one length need no pivots
+LIST_BLOCK = 2048  # longer lists are compared block by block
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
@@ -171,25 +171,28 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, vec_id: str = "vec_id",
                                              ["id", "unit", "digest"])
 
     units = saved(source.mapInArrow(unit_vectors, "id long, unit binary, digest binary"), "unit-vectors")
-    equal = saved(units.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")),
-                  "equal-vectors")
+    # Vectors are told apart by their content, so different ones may share an id.
+    equal = saved(units.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+                  .withColumn("node", F.monotonically_increasing_id()), "equal-vectors")
     distinct = saved(units.join(equal, (units["digest"] == equal["digest"]) & (units["id"] == equal["first"]))
-                     .select("id", "copies", "unit", (F.octet_length("unit") / 8).cast("int").alias("size"))
+                     .select(F.col("node").alias("id"), "copies", "unit", (F.octet_length("unit") / 8).cast("int").alias("size"))
                      .dropDuplicates(["id"]), "distinct-vectors")
     pivots = {}
-    for size, count in distinct.groupBy("size").count().where(F.col("count") > LIST_BLOCK).collect():
+    for size, count in distinct.groupBy("size").count().collect():
         wanted = min(most_pivots, MOST_PIVOTS, max(32, 4 * isqrt(count)))
-        drawn = distinct.where(F.col("size") == size).orderBy(F.xxhash64("id"), "id").limit(wanted).select("unit").collect()
+        drawn = distinct.where(F.col("size") == size).orderBy(F.xxhash64("unit"), "unit").limit(wanted).select("unit").collect()
         pivots[size] = _spread(np.frombuffer(b"".join(r[0] for r in drawn), np.float64).reshape(-1, size), least)
 
     filed = saved(_described(distinct, pivots), "pivot-lists")
     ordered = in_blocks(filed, "list", LIST_BLOCK)
     found = saved(ordered.mapInArrow(_compare_lists(least), "id long, links long, root long"), "vector-links")
 
-    groups = components(found.select("id", "root")).withColumnRenamed("node", "first")
-    linked = found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
-    classes = saved(equal.join(linked, "first", "left").join(groups, "first", "left"), "vector-groups")
-    component = F.coalesce("component", "first", "id")
+    links = found.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
+    classes = saved(equal.join(links, "node", "left").join(components(found.select("id", "root")), "node", "left")
+                    .withColumn("group", F.coalesce("component", "node")).drop("component"), "vector-classes")
+    smallest = classes.groupBy("group").agg(F.min("first").alias("component"))
+    classes = saved(classes.join(smallest, "group"), "vector-groups")
+    component = F.coalesce("component", "id")
     return (units.join(classes, "digest", "left")
             .select(F.col("id").alias(vec_id), (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
                     component.alias("component_id"), (component == F.col("id")).alias("kept")))

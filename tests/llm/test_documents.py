@@ -129,6 +129,13 @@ def test_near_vectors(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(len(x), len(x) + len(odd)))
 
 
+def test_different_vectors_may_share_an_id(spark):
+    near = [1.0, 0.01, 0.0]
+    rows = [(5, [1.0, 0.0, 0.0]), (5, [0.0, 1.0, 0.0]), (7, near), (7, near), (9, [0.01, 1.0, 0.0]), (3, [0.0, 0.0, 1.0])]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(tuple(r)[:3] for r in found) == [(3, 0, 3), (5, 1, 5), (5, 2, 5), (7, 2, 5), (7, 2, 5), (9, 1, 5)]
+
+
 def test_near_vectors_of_several_lengths(spark):
     r = np.random.default_rng(4)
     parts, rows = [], []
@@ -316,6 +323,17 @@ def test_usual_license_notices(spark):
     assert [r["licenses"] for r in sorted(rows)] == [found for _, found in cases]
 
 
+def test_named_holders_expressions_and_older_versions(spark):
+    lgpl = (GPL % (";", ";", 2)).replace("program", "library").replace("General", "Lesser General").replace("version 2", "version 2.1")
+    cases = [(BSD_3.replace("the copyright holder nor", "Example Inc. nor"), ["BSD-3-Clause"]), (lgpl, ["LGPL-2.1-or-later"]),
+             ("// SPDX-License-Identifier: MIT OR Apache-2.0\n", ["Apache-2.0", "MIT"]),
+             ("SPDX-License-Identifier: (GPL-2.0+ AND MIT)", ["GPL-2.0-or-later", "MIT"]),
+             ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0-or-later"]), ("SPDX-License-Identifier: LGPL-2.1-only", ["LGPL-2.1-only"]),
+             ("Released under the terms of the MIT license.", ["MIT"]), ("Mine or yours and MIT OR Apache-2.0", [])]
+    rows = scan_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, text string")).collect()
+    assert [r["licenses"] for r in sorted(rows)] == [found for _, found in cases]
+
+
 def test_licences_in_lines_and_in_wrapped_text(spark):
     named = "Third-party parts\nReleased under the MIT License.\n"
     cases = [(named + ISC, ["ISC", "MIT"]), (ISC + named, ["ISC", "MIT"]),

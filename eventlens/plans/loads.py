@@ -27,11 +27,14 @@ def _new_folder(spark: SparkSession, name: str) -> str:
 
 # ---------------------------------------------------------------- events by day
 
-def unique_events(raw: DataFrame) -> DataFrame:
-    """Valid messages with one row per event id, the first to arrive; those without an id are events of their own."""
+def unique_events(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Valid messages with one row per event id, the first to arrive; those without an id are events of their own.
+
+    ``keep`` names raw columns to carry along.
+    """
     p = parse_tracking(raw, basic=["id", "event_code", "user_id", "_datetime"], props=["_app_version", "_app_name"]).where("_parts_ok")
     time = time_of_ms(event_ms(F.col("bp._datetime")))
-    event = F.struct("record_id", F.col("bp.id").alias("event_id"), time.alias("event_time"), F.col("bp.user_id").alias("user_id"),
+    event = F.struct("record_id", *(keep or []), F.col("bp.id").alias("event_id"), time.alias("event_time"), F.col("bp.user_id").alias("user_id"),
                      F.col("bp.event_code").alias("event_code"), F.col("pr._app_name").alias("app_id"),
                      F.col("pr._app_version").alias("app_version"))
     own = F.struct("bp.id", F.when(F.col("bp.id").isNull(), F.col("record_id")).alias("record"))

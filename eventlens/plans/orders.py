@@ -7,7 +7,7 @@ and an order with equal ``arrived_at`` are ordered change first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.orders import is_big, is_small, parse_goods, parse_orders, parse_orders_strict
@@ -74,6 +74,21 @@ def goods_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return goods_dimension(goods_changes(spark, folder))
 
 
+def goods_name_periods(changes: DataFrame) -> DataFrame:
+    """Periods in which a good is present under one name; a change that alters nothing neither starts nor ends one."""
+    in_turn = Window.partitionBy("goods_id").orderBy("arrived_at", "record_id")
+    state = F.when(~F.col("removed"), F.struct("goods_name"))  # null while the good is absent
+    known = changes.where("goods_id is not null").withColumn("state", state)
+    turns = known.withColumn("before", F.lag("state").over(in_turn)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return (turns.withColumn("valid_to", F.lead("arrived_at").over(in_turn)).where("state is not null")
+            .select("record_id", "goods_id", "goods_name", F.col("arrived_at").alias("valid_from"), "valid_to"))
+
+
+def goods_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The goods change log as a history table: which good had which name, from when to when."""
+    return goods_name_periods(goods_changes(spark, folder))
+
+
 def order_goods_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Every order with the current goods name (null when unknown or removed)."""
     dim = goods_snapshot(spark, folder)

@@ -148,30 +148,31 @@ def version_changes(raw: DataFrame, slice_us: int | None = None) -> DataFrame:
     Kept messages are those with status ``ok`` (a user and a non-empty
     version).  Users are compared across all apps, in arrival order; a user's
     first message is silent, and a downgrade or a return to an older version
-    counts as a change.  ``prev_version`` is kept for downstream counts.
+    counts as a change.  ``prev_version`` is kept for downstream counts,
+    ``event_ms`` for the time of the message.
     """
     p = parse_tracking(raw, basic=FLAT_BASIC, props=["_app_version", "_app_name", "_country", "_province"])
     kept = p.where(F.col("status") == "ok").select(
         "record_id", "arrived_at",
         F.col("bp.user_id").alias("user_id"),
         F.col("bp._date").alias("at_date"),
-        utc_hour(event_ms(F.col("bp._datetime"))).alias("hour"),
+        event_ms(F.col("bp._datetime")).alias("event_ms"),
         F.col("pr._app_name").alias("app_id"),
         F.col("pr._app_version").alias("app_version"),
         fill_unknown(F.col("pr._country")).alias("country"),
         fill_unknown(F.col("pr._province")).alias("province"),
-    )
+    ).withColumn("hour", utc_hour(F.col("event_ms")))
     split = arrival_slice(F.col("arrived_at")) if slice_us is None else arrival_slice(F.col("arrived_at"), slice_us)
     scanned = previous_row(kept, ["user_id"], ARRIVAL, ["app_version"], split)
     changed = scanned.where(F.col("has_prev") & (F.col("app_version") != F.col("prev_app_version")))
     return changed.select("record_id", *CHANGE_FIELDS,
                           delimited([F.col(c) for c in CHANGE_FIELDS]).alias("line"),
-                          F.col("prev_app_version").alias("prev_version"))
+                          F.col("prev_app_version").alias("prev_version"), "event_ms")
 
 
 def app_version_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship: a fact each time a user's app version differs from the previous one."""
-    return version_changes(track_msgs(spark, folder)).drop("prev_version")
+    return version_changes(track_msgs(spark, folder)).drop("prev_version", "event_ms")
 
 
 def version_change_counts_daily(spark: SparkSession, folder: str) -> DataFrame:

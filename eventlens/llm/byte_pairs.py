@@ -27,7 +27,7 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\
 OFFSET = 256  # ranks up to 55,039 stay below the surrogates
 MARK = "\ue000"  # starts an entry of the rank map, and stands for a word still to be folded
 SLOTS = 1 << 17
-MOST_FREQUENT = 800_000  # words whose ids are kept at hand; the others are folded at each place
+MOST_FREQUENT = 400_000  # words whose ids are kept at hand; the others are folded at each place
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -44,8 +44,8 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _rank_map(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
-    """A literal map from two neighbouring tokens to the one they form, null where none does.
+def _rank_map(ranks: dict[bytes, int]) -> Column:
+    """A literal map from two neighbouring tokens to the one they form.
 
     It is an array of slots, found by a hash of the pair; each holds its entries as one string.
     """
@@ -56,43 +56,48 @@ def _rank_map(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
             if None not in pair:
                 text = "".join(chr(r + OFFSET) for r in pair)
                 slots[xxhash.xxh64_intdigest(text.encode(), 42) % SLOTS] += MARK + text + chr(rank + OFFSET)
-    table = F.split(F.lit("\n".join(slots)), "\n")
+    return F.split(F.lit("\n".join(slot or MARK for slot in slots)), "\n")
 
-    def merged(pair: Column) -> Column:
-        # SLOTS is a power of two, so the sign of the hash does not matter.
-        slot = F.get(table, F.xxhash64(pair).bitwiseAND(F.lit(SLOTS - 1)).cast("int"))
-        entry = F.concat(F.lit(MARK), pair)
-        return _let(slot, lambda s: _let(F.position(entry, s), lambda at: F.when(at > 0, F.substring(s, at + 3, F.lit(1)))))
 
-    return merged
+def _union(table: Column, tokens: Column, at: Column) -> Column:
+    """The token that those at ``at`` and behind it form by the map ``table``, or MARK."""
+    pair = F.substring(tokens, at, F.lit(2))
+    # SLOTS is a power of two, so the sign of the hash does not matter.
+    slot = F.get(table, F.xxhash64(pair).bitwiseAND(F.lit(SLOTS - 1)).cast("int"))
+    # What follows the pair's entry; a slot without that entry stays whole and starts with MARK.
+    return F.left(F.call_function("substring_index", slot, F.concat(F.lit(MARK), pair), F.lit(-1)), F.lit(1))
 
 
 def word_folder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
-    """An expression that turns a word into its tokens, one character each."""
-    merged = _rank_map(ranks)
+    """An expression that turns a word into its tokens, one character each.
+
+    Beside the tokens, the fold keeps what each two neighbours would form.  A merge changes only
+    the two pairs around it, so only those are looked up again.  A word stands between two
+    spaces meanwhile, which form nothing with any token.
+    """
+    rank_map = _rank_map(ranks)
     single = "".join(chr(ranks[bytes([b])] + OFFSET) for b in range(256))
     latin = "".join(map(chr, range(256)))
 
-    def step(state: Column) -> Column:
-        places = F.transform(F.sequence(F.lit(1), F.length(state) - 1), lambda i: _let(
-            F.substring(state, i, F.lit(2)), lambda pair: F.struct(merged(pair).alias("token"), i.alias("at"), pair.alias("pair"))))
-        found = F.filter(places, lambda p: p["token"].isNotNull())
-
-        def merge(lowest: Column) -> Column:
-            # All places with this pair are merged at once, in reading order.
-            return F.when(lowest.isNull(), state).otherwise(F.replace(state, lowest["pair"], lowest["token"]))
+    def state(tokens: Column, unions: Column) -> Column:
+        return F.struct(tokens.alias("tokens"), unions.alias("unions"))
 
-        return _let(F.array_min(found), merge)
+    def merge(table: Column, s: Column, lowest: Column) -> Column:
+        return _let(F.position(lowest, s["unions"]), lambda at: _let(
+            F.overlay(s["tokens"], lowest, at, F.lit(2)), lambda tokens: state(tokens, F.overlay(
+                s["unions"], F.concat(_union(table, tokens, at - 1), _union(table, tokens, at)), at - 1, F.lit(3)))))
 
-    def fold(word: Column) -> Column:
-        start = F.translate(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), latin, single)
+    def folded(table: Column, word: Column) -> Column:
+        start = F.concat(F.lit(" "), F.translate(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), latin, single), F.lit(" "))
+        first = _let(start, lambda tokens: state(tokens, F.array_join(F.transform(
+            F.sequence(F.lit(1), F.length(tokens) - 1), lambda at: _union(table, tokens, at)), "")))
         turns = F.sequence(F.lit(1), F.greatest(F.octet_length(word) - 1, F.lit(1)))
-        state = F.struct(start.alias("tokens"), (F.length(start) < 2).alias("done"))
-        return F.aggregate(turns, state, lambda s, _: F.when(s["done"], s).otherwise(_let(
-            step(s["tokens"]), lambda t: F.struct(t.alias("tokens"), ((t == s["tokens"]) | (F.length(t) < 2)).alias("done")))),
-            lambda s: s["tokens"])
+        return F.aggregate(turns, first, lambda s, _: _let(
+            F.array_min(F.split(s["unions"], "")), lambda lowest: F.when(lowest == MARK, s).otherwise(merge(table, s, lowest))),
+            lambda s: F.trim(s["tokens"]))
 
-    return fold
+    # The map is named once, since every mention would be sent to the tasks as a copy of its own.
+    return lambda word: _let(rank_map, lambda table: folded(table, word))
 
 
 def _frequent_words(words: DataFrame, most: int) -> DataFrame:
@@ -131,7 +136,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", m
     found = free_name(docs, "found")
     gaps = F.concat(F.transform(f"{found}.rest", fold), F.array(F.lit("")))
     tokens = F.array_join(F.zip_with(F.split(f"{found}.tokens", MARK), gaps, lambda a, b: F.concat(a, b)), "")
-    one_by_one = F.filter(F.split(tokens, ""), lambda t: t != "")
+    one_by_one = _let(tokens, lambda t: F.slice(F.split(t, ""), F.lit(1), F.length(t)))
     return docs.withColumn(found, look_up(cut)).withColumn("ids", F.transform(one_by_one, lambda t: F.ascii(t) - OFFSET)).drop(found)
 
 
@@ -142,4 +147,4 @@ def decode_ids(ids: str | Column, ranks: dict[bytes, int]) -> Column:
         pieces[rank] = token.hex()
     table = F.split(F.lit(" ".join(pieces)), " ")
     found = F.transform(ids, lambda i: F.nullif(F.get(table, i), F.lit("")))
-    return F.when(~F.exists(found, lambda piece: piece.isNull()), F.unhex(F.array_join(found, "")))
+    return F.unhex(F.array_join(found, "", "?"))  # no hexadecimal digit, so the whole becomes null

@@ -227,6 +227,17 @@ def test_byte_pairs_round_trip(spark, docs, texts):
         assert bytes(r["back"]) == (r["text"] or "").encode()
 
 
+def test_byte_pairs_of_repeated_letters_and_unknown_ids(spark):
+    tiktoken = pytest.importorskip("tiktoken")
+    ranks = read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    plain = tiktoken.Encoding("plain", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    words = ["a" * 37, "ab" * 20, "é" * 9, "汉字汉字汉", "\U0001f600" * 3, "x", "", None]
+    rows = encode_texts(spark.createDataFrame([(w,) for w in words], "text string"), ranks).collect()
+    assert all(r["ids"] == plain.encode_ordinary(r["text"] or "") for r in rows) and len(rows) == len(words)
+    odd = spark.createDataFrame([([1, 999_999],), ([],)], "ids array<int>").select(decode_ids("ids", ranks)).collect()
+    assert odd[0][0] is None and bytes(odd[1][0]) == b""
+
+
 def test_packing(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = pack_sequences(token_pieces(docs, path, 512), 512, order=("doc_id", "piece"), islands=2, epochs=2).collect()

@@ -59,7 +59,7 @@ def count_phrases(text: bytes, lang: str, longest: int, known: np.ndarray, befor
     """Phrases of a lower-cased text with their numbers of occurrences, shortest first.
 
     Without ``before`` those are the empty phrase (which occurs once per word), all words and the longer phrases whose
-    parts the filter ``known`` holds; with it, only longer ones that ``before`` did not admit.
+    parts the filter ``known`` holds; with it, only longer ones that a pass with ``before`` did not count.
     """
     index = defaultdict(count().__next__)
     index[b"."]  # number 0: between pieces
@@ -76,6 +76,7 @@ def count_phrases(text: bytes, lang: str, longest: int, known: np.ndarray, befor
         yield pa.array([b""], pa.binary()), np.array([n[1:].sum()])
         yield words[1:], n[1:]
     at = np.flatnonzero(ids)  # where phrases of the current length start
+    counted = np.ones(len(at), bool)  # whether the pass with ``before`` came as far as these phrases
     hashes = (crc32(lang.encode()) % PRIME * FACTOR + own[at]) % PRIME
     for length in range(2, longest + 1):
         # A longer phrase is two shorter ones that start at neighbouring places.
@@ -83,10 +84,11 @@ def count_phrases(text: bytes, lang: str, longest: int, known: np.ndarray, befor
         mine, old = np.zeros(len(ids) + 1, bool), np.zeros(len(ids) + 1, bool)
         mine[at] = at_known
         if before is not None:
-            old[at] = holds(before, hashes)
-        stays = mine[at] & mine[at + 1]
-        new = at[stays & ~(old[at] & old[at + 1])]
-        hashes, at = hashes[stays], at[stays]
+            # The filter alone can't tell: a false alarm holds phrases whose own parts it lacked.
+            old[at] = counted & holds(before, hashes)
+        stays, counted = mine[at] & mine[at + 1], old[at] & old[at + 1]
+        new = at[stays & ~counted]
+        hashes, at, counted = hashes[stays], at[stays], counted[stays]
         hashes = (hashes * FACTOR + own[at + length - 1]) % PRIME
         key = ids[new]
         for k in range(1, length):

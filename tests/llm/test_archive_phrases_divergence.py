@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter, defaultdict
 from pathlib import Path
+from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
@@ -70,6 +72,28 @@ def test_phrase_counts_do_not_depend_on_the_sample(docs, monkeypatch):
     assert len(results[0]) > 30 and results[0] == results[1] == results[2]
 
 
+def test_false_alarms_of_the_filter_hide_no_phrase():
+    bits, lang, text = 1 << 12, "en", b"a b c. a b c"
+
+    def held(*found):
+        filled = np.zeros(bits // 64, np.int64)
+        for phrase in found:
+            place = crc32(lang.encode()) % phrases.PRIME
+            for word in phrase.split():
+                place = (place * phrases.FACTOR + crc32(word)) % phrases.PRIME
+            filled[place % bits >> 6] |= np.int64(1) << np.int64(place % bits & 63)
+        return filled
+
+    def counts(*filters):
+        return [(p, n) for found, ns in phrases.count_phrases(text, lang, 3, *filters, bits)
+                for p, n in zip(found.to_pylist(), ns.tolist())]
+
+    before = held(b"a", b"b", b"a b", b"b c")  # "b c" stands for a false alarm: "c" is missing
+    first, second = counts(before, None), counts(before | held(b"c"), before)
+    assert first == [(b"", 6), (b"a", 2), (b"b", 2), (b"c", 2), (b"a b", 2)]
+    assert second == [(b"b c", 2), (b"a b c", 2)]
+
+
 def test_long_texts_are_cut_between_pieces():
     text = b"New York, " * 1000 + b"x" * 5000
     pieces = list(phrases._pieces([text, b"last"], most_bytes=100))

@@ -57,7 +57,10 @@ def _highest_bit(word: Column) -> Column:
 
 
 def _lowest_bit(word: Column) -> Column:
-    return F.bit_count(word.bitwiseAND(-word) - F.lit(1).cast("long"))
+    smeared = word  # shifts can't overflow, as the negation of a word that holds bit 63 alone would
+    for shift in (1, 2, 4, 8, 16, 32):
+        smeared = smeared.bitwiseOR(F.shiftleft(smeared, shift))
+    return 64 - F.bit_count(smeared)
 
 
 def idset_stats(sets: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -241,6 +241,14 @@ def test_id_sets_hold_every_member(spark, scratch_dir):
     assert got == {11: True, 100: False, -1: False}
 
 
+def test_id_sets_know_their_bounds(spark):
+    from eventlens.operators.idsets import idset_build, idset_stats
+    cases = {"last bit alone": [63], "last bits": [62, 63, 191], "first bit": [64, 127], "all": list(range(64))}
+    rows = spark.createDataFrame([(key, i) for key, held in cases.items() for i in held], "key string, m long")
+    found = {r["key"]: tuple(r)[1:] for r in idset_stats(idset_build(rows, ["key"], "m"), ["key"]).collect()}
+    assert found == {key: (len(held), min(held), max(held), sum(held)) for key, held in cases.items()}
+
+
 def test_times_out_of_range_are_null(spark):
     # Times made up to be larger than any timestamp.
     lines = spark.createDataFrame([("1,2,3,pv,1709510400",), ("1,2,3,pv,99999999999999",)], "line string")

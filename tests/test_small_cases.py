@@ -249,6 +249,15 @@ def test_id_sets_know_their_bounds(spark):
     assert found == {key: (len(held), min(held), max(held), sum(held)) for key, held in cases.items()}
 
 
+def test_active_users_of_a_day_with_one_user(spark, scratch_dir):
+    # A tracking message made up for this test; its user is the last one of a 64-bit word.
+    value = json.dumps({"basicProp": {"event_code": "_AppView", "user_id": 127, "_date": "20240304"}, "properties": {}})
+    at = datetime(2024, 3, 4, tzinfo=timezone.utc)
+    write(spark, scratch_dir, "track_msgs", [(1, "app_track", at, "127", value)],
+          "record_id long, topic string, arrived_at timestamp, msg_key string, value string")
+    assert [tuple(r) for r in cohorts.daily_active_union(spark, scratch_dir).collect()] == [("20240304", 1, 127, 127, 127)]
+
+
 def test_times_out_of_range_are_null(spark):
     # Times made up to be larger than any timestamp.
     lines = spark.createDataFrame([("1,2,3,pv,1709510400",), ("1,2,3,pv,99999999999999",)], "line string")

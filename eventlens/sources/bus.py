@@ -21,10 +21,16 @@ from pyspark.sql.types import StructType
 
 
 def file_topic(spark: SparkSession, path: str, schema: StructType | str,
-               max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the parquet files dropped into ``path``, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+               max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream the parquet files dropped into ``path``, oldest first.
+
+    With ``max_files_per_trigger=None`` a micro-batch takes all files that have come since the last, for deliveries
+    of several files without an order among them.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def kafka_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",

@@ -7,7 +7,7 @@ Raw records carry ``record_id``, bus position, ``arrived_at``, ``msg_key``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import delimited, fill_unknown, time_of_ms, utc_day, utc_hour
@@ -151,8 +151,14 @@ def version_changes(raw: DataFrame, slice_us: int | None = None) -> DataFrame:
     counts as a change.  ``prev_version`` is kept for downstream counts,
     ``event_ms`` for the time of the message.
     """
+    split = arrival_slice(F.col("arrived_at")) if slice_us is None else arrival_slice(F.col("arrived_at"), slice_us)
+    return changed_versions(versioned_messages(raw), split)
+
+
+def versioned_messages(raw: DataFrame) -> DataFrame:
+    """Messages with a user and a version, as :func:`changed_versions` takes them."""
     p = parse_tracking(raw, basic=FLAT_BASIC, props=["_app_version", "_app_name", "_country", "_province"])
-    kept = p.where(F.col("status") == "ok").select(
+    return p.where(F.col("status") == "ok").select(
         "record_id", "arrived_at",
         F.col("bp.user_id").alias("user_id"),
         F.col("bp._date").alias("at_date"),
@@ -162,7 +168,10 @@ def version_changes(raw: DataFrame, slice_us: int | None = None) -> DataFrame:
         fill_unknown(F.col("pr._country")).alias("country"),
         fill_unknown(F.col("pr._province")).alias("province"),
     ).withColumn("hour", utc_hour(F.col("event_ms")))
-    split = arrival_slice(F.col("arrived_at")) if slice_us is None else arrival_slice(F.col("arrived_at"), slice_us)
+
+
+def changed_versions(kept: DataFrame, split: Column) -> DataFrame:
+    """The messages whose version differs from that of their user's previous message; ``split`` never falls in that order."""
     scanned = previous_row(kept, ["user_id"], ARRIVAL, ["app_version"], split)
     changed = scanned.where(F.col("has_prev") & (F.col("app_version") != F.col("prev_app_version")))
     return changed.select("record_id", *CHANGE_FIELDS,

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventlens.functions.text import delimited, fill_unknown, utc_day, utc_hour
-from eventlens.functions.tracking import event_ms, parse_tracking
-from eventlens.plans.tracking import CHANGE_FIELDS, FLAT_BASIC
+from eventlens.functions.text import utc_day
+from eventlens.operators.sequence import arrival_slice
+from eventlens.plans.tracking import CHANGE_FIELDS, changed_versions, model_dimension, versioned_messages
 from eventlens.sources.sinks import start_file_sink
+from eventlens.streaming.carried import END, CarriedStream, Step
 
 LANDING_COLUMNS = ["record_id", "kafka_partition", "kafka_offset", "arrived_at", "msg_key", "value"]
 
@@ -24,70 +21,28 @@ def land_raw(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     return start_file_sink(out, path, checkpoint, partition_by=["arrival_day"], query_name=None)
 
 
-_CHANGE_ROW = ("record_id long, arrived_at timestamp, user_id string, at_date string, hour string, "
-               "app_id string, app_version string, country string, province string")
-_CHANGE_OUT = ("record_id long, user_id string, at_date string, hour string, app_id string, "
-               "app_version string, country string, province string")
-
-
-def _version_fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Compare a user's rows of this micro-batch, in arrival order, with the last version kept in state."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrived_at", "record_id"])
-    versions = rows["app_version"].tolist()
-    before = state.get[0] if state.exists else None
-    previous = [before] + versions[:-1]
-    changed = [p is not None and p != v for p, v in zip(previous, versions)]
-    state.update((versions[-1],))
-    out = rows.loc[changed, ["record_id", "user_id", "at_date", "hour", "app_id", "app_version", "country",
-                             "province"]]
-    yield out
+def version_changes_job(root: str) -> CarriedStream:
+    """Version-change facts over a tracking stream; the state holds the last version of every user.
 
-
-def version_changes_stream(stream: DataFrame) -> DataFrame:
-    """Version-change facts over a tracking stream; the last version per user lives in state.
-
-    No timeout and no watermark: every message counts however late it is, and
-    each user's rows are sorted by arrival inside a micro-batch.
+    No watermark: every message counts however late it is.  A user's messages are
+    compared in arrival order inside a micro-batch, the first of them with the state.  Output: ``changes``.
     """
-    p = parse_tracking(stream, basic=FLAT_BASIC, props=["_app_version", "_app_name", "_country", "_province"])
-    kept = p.where(F.col("status") == "ok").select(
-        "record_id", "arrived_at", F.col("bp.user_id").alias("user_id"), F.col("bp._date").alias("at_date"),
-        utc_hour(event_ms(F.col("bp._datetime"))).alias("hour"), F.col("pr._app_name").alias("app_id"),
-        F.col("pr._app_version").alias("app_version"), fill_unknown(F.col("pr._country")).alias("country"),
-        fill_unknown(F.col("pr._province")).alias("province"))
-    facts = kept.groupBy("user_id").applyInPandasWithState(
-        _version_fold, _CHANGE_OUT, "last_version string", "append", GroupStateTimeout.NoTimeout)
-    return facts.select("record_id", *CHANGE_FIELDS, delimited([F.col(c) for c in CHANGE_FIELDS]).alias("line"))
-
-
-def run_version_changes(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Start the version-change job with an exactly-once file sink."""
-    return start_file_sink(version_changes_stream(stream), path, checkpoint)
-
-
-_MODEL_OUT = "model string, record_id long, arrived_at timestamp"
-
-
-def _first_sighting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a model the first time it is seen (its earliest arrival in that batch), never again."""
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrived_at", "record_id"])
-    first = rows.iloc[[0]]
-    state.update((int(first["record_id"].iloc[0]),))
-    yield first[["model", "record_id", "arrived_at"]]
+    def step(batch: DataFrame, state: DataFrame, marks: dict[str, int], ended: bool) -> Step:
+        fresh = versioned_messages(batch).persist()
+        rows = fresh.unionByName(state, allowMissingColumns=True)  # rows of the state have no arrival and come first
+        changes = changed_versions(rows, F.coalesce(arrival_slice(F.col("arrived_at")), F.lit(-END)))
+        last = rows.groupBy("user_id").agg(F.max_by("app_version", F.struct("arrived_at", "record_id")).alias("app_version"))
+        return Step({"changes": changes.drop("prev_version", "event_ms")}, last, marks, [fresh])
 
+    facts = ", ".join(f"{name} string" for name in [*CHANGE_FIELDS, "line"])
+    return CarriedStream(root, step, "user_id string, app_version string", {"changes": f"record_id long, {facts}"})
 
-def model_dimension_stream(stream: DataFrame) -> DataFrame:
-    """New device models as they appear; seen models are kept in state with no expiry."""
-    p = parse_tracking(stream, basic=["event_code"], props=["_model"]).where(F.col("pr").isNotNull())
-    models = p.select("record_id", "arrived_at", fill_unknown(F.col("pr._model")).alias("model"))
-    first = models.groupBy("model").applyInPandasWithState(
-        _first_sighting, _MODEL_OUT, "first_record_id long", "append", GroupStateTimeout.NoTimeout)
-    return first.select(F.col("model").alias("model_id"), F.col("model").alias("model_name"),
-                        F.concat_ws("&", "model", "model").alias("line"),
-                        F.col("record_id").alias("first_record_id"), F.col("arrived_at").alias("first_arrived_at"))
 
+def model_dimension_job(root: str) -> CarriedStream:
+    """New device models as they appear, each once; seen models are kept in the state with no expiry.  Output: ``models``."""
+    def step(batch: DataFrame, state: DataFrame, marks: dict[str, int], ended: bool) -> Step:
+        new = model_dimension(batch).join(state, "model_id", "left_anti").persist()
+        return Step({"models": new}, state.unionByName(new.select("model_id")), marks, [new])
 
-def run_model_dimension(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    return start_file_sink(model_dimension_stream(stream), path, checkpoint)
+    return CarriedStream(root, step, "model_id string", {
+        "models": "model_id string, model_name string, line string, first_record_id long, first_arrived_at timestamp"})

@@ -15,7 +15,7 @@ from eventlens.streaming.amounts import triggered_sums_job
 from eventlens.streaming.classes import allowed_lateness_job, count_window_job, score_sessions_job
 from eventlens.streaming.pairing import order_match_job, order_sides, pair_once_job
 from eventlens.streaming.presence import arrival_sessions_job
-from eventlens.streaming.tracking import version_changes_job
+from eventlens.streaming.tracking import model_dimension_job, version_changes_job
 
 
 def run_in_batches(spark, make_job, rows, order, cuts, seed):
@@ -145,7 +145,8 @@ def test_triggered_episodes(spark, sf0001, scratch_dir, cuts, delay_ms):
     assert rows_of(job.read(spark, "episodes"), columns) == rows_of(expected, columns)
 
 
-@pytest.mark.parametrize("make_job,output,batch", [(version_changes_job, "changes", tracking.app_version_changes)])
+@pytest.mark.parametrize("make_job,output,batch", [(version_changes_job, "changes", tracking.app_version_changes),
+                                                   (model_dimension_job, "models", tracking.device_model_dimension)])
 def test_tracking_jobs_equal_one_pass(spark, sf0001, scratch_dir, make_job, output, batch):
     rows = read_table(spark, sf0001, "track_msgs")
     job = run_in_batches(spark, lambda: make_job(scratch_dir), rows, ["arrived_at", "record_id"], 3, 5)

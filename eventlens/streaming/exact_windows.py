@@ -102,11 +102,12 @@ class ExactWindowJob:
             closed_cond = F.lit(False)
         else:
             closed_cond = F.lit(new_mark - self.lag_ms) >= F.unix_millis("window_end") - 1
-        merged = merged.withColumn("_closed", closed_cond)
+        merged = merged.withColumn("_closed", closed_cond).persist()
         state_dir = self._state_path(batch_id)
         merged.where(~F.col("_closed")).drop("_closed").write.mode("overwrite").parquet(f"{state_dir}/windows")
         spark.createDataFrame([(new_mark,)], "mark long").write.mode("overwrite").parquet(f"{state_dir}/mark")
         write_batch(self.rank(merged.where("_closed").drop("_closed")), self.out_path, batch_id)
+        merged.unpersist()
         judged.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

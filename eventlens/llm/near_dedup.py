@@ -153,6 +153,18 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return saved(held.mapInArrow(compare, "a long, b long, linked boolean"), "compared-pairs")
 
 
+def _not_yet_compared(members: DataFrame) -> DataFrame:
+    """The members of buckets that still hold pairs to compare.
+
+    The two members of a bucket of two met when one of them was its lead; of buckets with
+    the same members, one is enough.
+    """
+    sums = [F.sum(F.xxhash64("id", F.lit(k)).cast("decimal(20)")).alias(f"sum_{k}") for k in range(2)]
+    held = members.select("bucket", "id").distinct().groupBy("bucket").agg(F.count("*").alias("size"), *sums)
+    first = held.where("size > 2").groupBy("size", "sum_0", "sum_1").agg(F.min("bucket").alias("bucket"))
+    return members.join(first.select("bucket"), "bucket")
+
+
 def _across_groups(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs (a, b) that link different groups within a bucket.
 
@@ -234,8 +246,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id
         apart = saved(apart.where("low < high").select("bucket", "lead", "lead_component"), "unsettled-buckets")
         open_members = grouped.join(apart, "bucket")
         if turn == "all pairs":
-            pairs = _across_groups(saved(open_members.select("bucket", "id", "component"), "unsettled-members"),
-                                   texts, shingle, percent)
+            unsettled = _not_yet_compared(open_members.select("bucket", "id", "component"))
+            pairs = _across_groups(saved(unsettled, "unsettled-members"), texts, shingle, percent)
         else:
             pairs = open_members.where("component != lead_component").select(
                 F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
@@ -266,11 +278,15 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, d
     """Keep one document of each group that :func:`near_duplicates` finds: the one with the smallest id.
 
     Of rows that share an id, the one with the smallest text stays.  Rows
-    without an id stay.
+    without an id stay.  Only rows that share an id are shuffled with their texts to find it.
     """
     mine, rank = free_name(docs, "mine"), free_name(docs, "rank")
+    number = F.col(doc_id).cast("long")
     groups = near_duplicates(docs, shingle, percent, doc_id, text)
-    dropped = groups.where("not kept").select(F.col(doc_id).alias(mine))
-    left = docs.join(dropped, F.col(doc_id).cast("long") == F.col(mine), "left_anti")
-    first = F.row_number().over(Window.partitionBy(F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(text))).orderBy(text))
-    return left.withColumn(rank, first).where((F.col(rank) == 1) | F.col(doc_id).isNull()).drop(rank)
+    dropped = saved(groups.where("not kept").select(F.col(doc_id).alias(mine)), "dropped-ids")
+    shared = saved(docs.groupBy(number.alias(mine)).agg(F.count("*").alias(rank)).where(F.col(rank) > 1).select(mine),
+                   "shared-ids")
+    left = docs.join(dropped, number == F.col(mine), "left_anti")
+    first = F.row_number().over(Window.partitionBy(number).orderBy(text))
+    several = left.join(shared, number == F.col(mine), "left_semi").withColumn(rank, first).where(F.col(rank) == 1)
+    return left.join(shared, number == F.col(mine), "left_anti").union(several.drop(rank))

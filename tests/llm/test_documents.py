@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.llm import near_dedup
 from eventlens.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from eventlens.llm.components import components
 from eventlens.llm.fingerprints import containment, fingerprint, fingerprint_texts, likeness
@@ -107,6 +108,22 @@ def test_near_duplicates_at_lower_similarity(spark):
         band_rows(2)
 
 
+def test_buckets_with_the_same_members_are_compared_once(spark, monkeypatch):
+    # Three texts share 700 of the 800 words of any two, and two others 700 of 800.
+    rows = [(k, " ".join([*(f"g{k // 3}w{i}" for i in range(700)), *(f"d{k}w{i}" for i in range(50))])) for k in range(5)]
+    sent, deal = [], near_dedup.in_blocks
+    monkeypatch.setattr(near_dedup, "in_blocks", lambda members, *args: sent.append(members.count()) or deal(members, *args))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, percent=90).collect()
+    assert all(r["kept"] for r in found) and len(found) == 5
+    assert sent == [3]
+
+
+def test_rows_that_share_an_id_leave_the_smallest_text(spark):
+    rows = [(1, "c d"), (1, "a b"), (2, "e f"), (3, "e f"), (None, "a b"), (None, "a b"), (4, None), (4, "g h")]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, left)) == Counter([(1, "a b"), (2, "e f"), (None, "a b"), (None, "a b"), (4, None)])
+
+
 def test_sketch_estimates_similarity():
     r = np.random.default_rng(0)
     pool = [r.integers(0, 1 << 62, 900).astype(np.uint64) for _ in range(60)]

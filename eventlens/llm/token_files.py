@@ -44,11 +44,13 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(ids)
     padded = np.concatenate([ids.astype(np.uint64), np.zeros(COUNTS[0], np.uint64)])
     selector = np.full(n, ESCAPE, np.int8)
-    for s in range(ESCAPE - 1, -1, -1):
-        count, bits = PACKINGS[s]
-        too_large = np.concatenate([[0], np.cumsum(padded >> np.uint64(bits) != 0)])
-        selector[too_large[count:count + n] == too_large[:n]] = s
-    steps, starts, at = COUNTS[selector].tolist(), [], 0
+    for count, bits in PACKINGS[:ESCAPE]:  # ids that fit a packing also fit all later ones, which hold fewer and wider ids
+        fits, span = padded < np.uint64(1 << bits), 1
+        while span < count:  # whether the next ``span`` ids fit
+            step = min(span, count - span)
+            fits, span = fits[:-step] & fits[step:], span + step
+        selector -= fits[:n]
+    steps, starts, at = COUNTS[selector].astype(np.uint8).tobytes(), [], 0
     while at < n:
         starts.append(at)
         at += steps[at]
@@ -124,7 +126,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
         def encoded():
             for batch in slices(batches, "text"):
-                ids = encoder.encode([x or "" for x in batch.column("text").to_pylist()])
+                ids = encoder.encode(batch.column("text"))
                 yield from zip(batch.column("doc_id").to_pylist(), (x + end for x in ids))
 
         yield from _blocks(encoded(), TaskContext.get().partitionId())

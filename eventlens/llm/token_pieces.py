@@ -30,7 +30,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
         encoder = text_encoder(tokenizer)
         for batch in slices(batches, "text"):
             rows = []
-            encoded = encoder.encode([x or "" for x in batch.column("text").to_pylist()])
+            encoded = encoder.encode(batch.column("text"))
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):

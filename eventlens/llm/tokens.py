@@ -8,27 +8,40 @@ only asks the tokenizer for new ones.
 
 from __future__ import annotations
 
-import gc
 import os
-import re
 from array import array
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MOST_CACHED = 112 << 20  # bytes of cached words in a worker
 #: Bytes that an entry takes besides its letters and ids: two objects, and its place in the dictionary.
 ENTRY = 190
-#: White space that reaches over the place where texts are cut; such texts go to the tokenizer whole.
-_LONG_GAP = re.compile(r"\s\s(?:\s|\Z)")
-#: Capitals whose lower case is more than another letter: sigma's depends on its place, dotted I has two marks.
-_PLACED = re.compile("[\u03a3\u0130]")
-STOPS = ".,;:!?"
 MARK = "\x01"  # stands between words where the ids don't show where words begin
 TOGETHER = 20_000  # new words that the tokenizer gets as one text
 
+#: What a byte of a text can be: a space or line feed; the last or first byte of a character that is surely no white
+#: space; punctuation; a letter or digit.  All but the second and third mean ASCII characters.
+GAP, CLOSED, OPEN, STOP, LETTER = 1, 2, 4, 8, 16
+
+
+def _byte_kinds() -> np.ndarray:
+    spaces = [c.encode() for c in map(chr, range(0x3001)) if c.isspace()]
+    kinds = np.full(256, CLOSED | OPEN, np.uint8)
+    kinds[[c[-1] for c in spaces]] &= ~np.uint8(CLOSED)
+    kinds[[c[0] for c in spaces]] &= ~np.uint8(OPEN)
+    kinds[list(b" \n")] |= GAP
+    for c in range(33, 127):
+        kinds[c] |= LETTER if chr(c).isalnum() else STOP
+    return kinds
+
+
+KINDS = _byte_kinds()
+
 
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> Tokenizer:
@@ -41,8 +54,9 @@ def load_tokenizer(path: str) -> Tokenizer:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, exactly as the tokenizer does on the whole text.
 
-    Texts are cut before each space and line feed.  Byte-level vocabularies put that character into the word's
-    ids; for others, which only cut there, it is dropped.
+    Texts are cut where every such tokenizer cuts them: before a space or line feed, unless it lies amid white space,
+    and before punctuation after a letter or digit.  Byte-level vocabularies put the space into the word's ids;
+    others only cut there.
     """
 
     def __init__(self, path: str):
@@ -81,65 +95,63 @@ class TextEncoder:
         held = ids.tobytes()
         return [held[a:b] for a, b in zip((4 * begin).tolist(), (4 * end).tolist())]
 
-    def _learn(self, new: set[str]) -> None:
-        """Put new words into the cache.  Stops after a letter or digit are tokens of their own, so each stem is encoded once."""
-        stems = {w: stem for w in new if len(stem := w.rstrip(STOPS)) < len(w) and stem[-1:].isalnum()}
-        tails = list({w[len(stem):] for w, stem in stems.items()})
-        new = new.difference(stems).union(set(stems.values()).difference(self.ids))
+    def _learn(self, new: list[str]) -> None:
+        """Put new words into the cache."""
         if self.keeps_space:
-            kinds = [([w for w in new if w[:1] in (" ", "\n") and not w[-1].isspace()], "", self.starts)]
+            kinds = [([w for w in new if w[0] in " \n" and not w[-1].isspace()], "", self.starts)]
         else:
-            letters = {w for w in new if w.isalpha()} if self.ends.any() else set()
-            kinds = [(list(letters), " ", self.ends), ([w for w in new - letters if w and MARK not in w], f" {MARK} ", self.mark)]
-        for plain, between, edges in kinds:
-            new = new.difference(plain)
-            for at in range(0, len(plain), TOGETHER):
-                self._keep(plain[at:at + TOGETHER], self._together(plain[at:at + TOGETHER], between, edges))
-        self._keep(list(new), self.whole(list(new)))
-        ends = dict(zip(tails, self.whole(tails)))
-        self._keep(list(stems), [self.ids[stem] + ends[w[len(stem):]] for w, stem in stems.items()])
+            letters = [w for w in new if w[0] == " " and w[1:].isalpha()] if self.ends.any() else []
+            others = set(new).difference(letters)
+            kinds = [(letters, "", self.ends), ([w for w in others if MARK not in w], f" {MARK} ", self.mark)]
+        for words, between, edges in kinds:
+            for at in range(0, len(words), TOGETHER):
+                self._keep(words[at:at + TOGETHER], self._together(words[at:at + TOGETHER], between, edges))
+        alone = [w for w in new if w not in self.ids]
+        self._keep(alone, self.whole(alone))
 
     def _keep(self, words: list[str], ids: list[bytes]) -> None:
         self.ids.update(zip(words, ids))
         self.held += ENTRY * len(words) + sum(map(len, words)) + sum(map(len, ids))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text."""
+    def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+        """The words of all texts, which share the texts' memory, and the number of words before each text and after the last."""
+        _, offsets, letters = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        first, size = bounds[0], bounds[-1] - bounds[0]
+        cut = np.zeros(size + 1, bool)
+        cut[bounds - first] = True
+        if size:
+            kinds = KINDS[np.frombuffer(letters, np.uint8, size, first)]
+            opens = (kinds[1:] & OPEN != 0) & ~cut[1:-1]  # white space at the end of a text stays together
+            before, at = kinds[:-1], kinds[1:]
+            cut[1:-1] |= (at & GAP != 0) & ((before & CLOSED != 0) | np.append(opens[1:], False))
+            cut[1:-1] |= (at & STOP != 0) & (before & LETTER != 0)
+        places = np.flatnonzero(cut)
+        words = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places + first), letters)
+        return words, np.searchsorted(places, bounds - first)
+
+    def encode(self, texts: list[str | None] | pa.Array) -> list[bytes]:
+        """Ids of each text; null has none.  Each different word is looked up once."""
         if self.held > MOST_CACHED:  # keep the half that was met first, mostly frequent words
             self.ids = dict(islice(self.ids.items(), len(self.ids) // 2))
             self.held //= 2
-        collects = gc.isenabled()
-        gc.disable()  # the many short-lived objects below hold no cycles
-        try:
-            return self._encode(texts)
-        finally:
-            if collects:
-                gc.enable()
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found, odd, cut, new = [b""] * len(texts), [], [], set()
-        for k, text in enumerate(texts):
-            if self.keeps_space and _LONG_GAP.search(text) or "\0" in text:
-                odd.append(k)
-                continue
-            if self.folds_case and not _PLACED.search(text):
-                text = text.lower()
-            if self.keeps_space:
-                words = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-            else:
-                words = text.replace(" ", "\0").replace("\n", "\0").split("\0")
-            ids = list(map(self.ids.get, words))
-            if None in ids:
-                new.update([word for word, x in zip(words, ids) if x is None])
-                cut.append((k, words))
-            else:
-                found[k] = b"".join(ids)
-        self._learn(new)
-        for k, words in cut:
-            found[k] = b"".join(map(self.ids.__getitem__, words))
-        for k, ids in zip(odd, self.whole([texts[k] for k in odd])):
-            found[k] = ids
-        return found
+        column = pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts.cast(pa.large_string())
+        column = pc.fill_null(column, "")
+        if not self.keeps_space:
+            column = pc.replace_substring(column, "\n", " ")
+        if self.folds_case:  # dotted capital I becomes two characters, which Arrow doesn't give
+            column = pc.if_else(pc.match_substring(column, "\u0130"), column, pc.utf8_lower(column))
+        words, bounds = self._cut(column)
+        met = words.dictionary_encode()
+        different = met.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.ids.get, different))
+        if None in ids:
+            self._learn([word for word, x in zip(different, ids) if x is None])
+            ids = list(map(self.ids.__getitem__, different))
+        _, offsets, held = pa.array(ids, pa.large_binary()).take(met.indices).buffers()
+        ends = np.frombuffer(offsets, np.int64)[bounds].tolist()
+        found = memoryview(held or b"")
+        return [bytes(found[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)

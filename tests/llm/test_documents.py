@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from eventlens.llm.quality import fit_quality, quality_score
 from eventlens.llm.sharding import curve_position, hilbert_index, hilbert_shards
 from eventlens.llm.token_files import pack, read_token_files, unpack, write_token_files
 from eventlens.llm.token_pieces import token_pieces
-from eventlens.llm.tokens import text_encoder
+from eventlens.llm.tokens import TextEncoder, text_encoder
 from eventlens.llm.vector_dedup import near_vectors, nearest_pivots
 
 ODD = [None, "", " ", "\n\n", "a", "a  b   \n\n\nc ", "Foo. Foo.\nFoo., 'tis x! m²5 a_b_. x's.", "x" * 3000, "日本語 😀 é"]
@@ -187,6 +188,33 @@ def test_cached_encoder_equals_tokenizer(texts, name):
     assert encoder.encode(values) == encoder.encode(values) == encoder.whole(values)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_cuts_words_where_the_tokenizer_does(name):
+    parts = [*"  \n\n\t\r\x1c\x01\0\x85\xa0\u2003\u3000aBz09'.,-_<\"\u00e9\u00df\u0416\u03a3\u0130\u5b57\u2014\u201c\u0301\u0338\U0001f600",
+             "'s", " the", "...", "<|endoftext|>"]
+    r = random.Random(5)
+    texts = ["".join(r.choices(parts, k=r.choice([0, 1, 2, 3, 5, 8, 40]))) for _ in range(5000)]  # made up for the test
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    assert encoder.encode(texts) == encoder.whole(texts)
+    assert encoder.encode(pa.array(["x", None, "a  b", "", " c"]).slice(1)) == encoder.whole(["", "a  b", "", " c"])
+    assert encoder.encode([]) == [] and encoder.encode([None, ""]) == [b"", b""]
+
+
+def test_encoder_looks_up_each_different_word_once():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, word):
+            self.asked += 1
+            return super().get(word)
+
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.ids = Counted()
+    texts = ["one two, three\nfour " * 500] * 20
+    assert encoder.encode(texts) == encoder.whole(texts)
+    assert encoder.ids.asked < 20
+
+
 def test_word_aligned_code():
     r = np.random.default_rng(2)
     wide = r.integers(0, 1 << 62, 500).astype(np.uint64) >> r.integers(0, 62, 500).astype(np.uint64)

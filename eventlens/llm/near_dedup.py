@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.blocks import block_pairs, in_blocks
 from eventlens.llm.components import components
+from eventlens.llm.key_bits import split_by_keys
 from eventlens.llm.texts import free_name, raw, slices, words
 from eventlens.session import saved
 
@@ -232,8 +233,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id
     alone = sets.join(equal, (sets["id"] == equal["first"]) & (sets["digest"] == equal["digest"]), "left_semi")
     filed = alone.select("id", "n", F.explode("bands").alias("bucket"))
     shared = saved(filed.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
-    members = saved(filed.join(shared, "bucket").select("bucket", "id", "n"), "bucket-members")
-    texts = saved(source.join(members.select("id").distinct(), "id", "left_semi"), "candidate-texts")
+    # Few documents share a bucket, so the joins get only rows that probably do.
+    likely, _ = split_by_keys(filed, "bucket", shared)
+    members = saved(likely.join(shared, "bucket").select("bucket", "id", "n"), "bucket-members")
+    likely, _ = split_by_keys(source, "id", members.select("id"))
+    texts = saved(likely.join(members.select("id").distinct(), "id", "left_semi"), "candidate-texts")
 
     same_id = sets.join(equal, "digest").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     compared = None
@@ -278,7 +282,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, d
     """Keep one document of each group that :func:`near_duplicates` finds: the one with the smallest id.
 
     Of rows that share an id, the one with the smallest text stays.  Rows
-    without an id stay.  Only rows that share an id are shuffled with their texts to find it.
+    without an id stay.  Besides a few false alarms, only rows that are dropped or
+    share an id are shuffled with their texts.
     """
     mine, rank = free_name(docs, "mine"), free_name(docs, "rank")
     number = F.col(doc_id).cast("long")
@@ -286,7 +291,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, d
     dropped = saved(groups.where("not kept").select(F.col(doc_id).alias(mine)), "dropped-ids")
     shared = saved(docs.groupBy(number.alias(mine)).agg(F.count("*").alias(rank)).where(F.col(rank) > 1).select(mine),
                    "shared-ids")
-    left = docs.join(dropped, number == F.col(mine), "left_anti")
+    touched, others = split_by_keys(docs, number, dropped.union(shared))
+    left = touched.join(dropped, number == F.col(mine), "left_anti")
     first = F.row_number().over(Window.partitionBy(number).orderBy(text))
     several = left.join(shared, number == F.col(mine), "left_semi").withColumn(rank, first).where(F.col(rank) == 1)
-    return left.join(shared, number == F.col(mine), "left_anti").union(several.drop(rank))
+    return others.union(left.join(shared, number == F.col(mine), "left_anti")).union(several.drop(rank))

@@ -13,6 +13,7 @@ from eventlens.llm import near_dedup
 from eventlens.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from eventlens.llm.components import components
 from eventlens.llm.fingerprints import containment, fingerprint, fingerprint_texts, likeness
+from eventlens.llm.key_bits import split_by_keys
 from eventlens.llm.licenses import scan_licenses
 from eventlens.llm.line_dedup import drop_repeated_lines, line_key
 from eventlens.llm.near_dedup import band_rows, drop_near_duplicates, near_duplicates, shingles, sketch
@@ -119,6 +120,29 @@ def test_buckets_with_the_same_members_are_compared_once(spark, monkeypatch):
     assert sent == [3]
 
 
+def test_texts_without_a_similar_one_are_not_sent_to_joins(spark, monkeypatch):
+    rows = [(k, " ".join(f"d{k // 2 if k < 4 else k}w{i}" for i in range(k % 2, 90))) for k in range(300)]
+    sent, split = [], near_dedup.split_by_keys
+
+    def counted(table, *args):
+        parts = split(table, *args)
+        if "text" in table.columns:
+            sent.append([part.count() for part in parts])
+        return parts
+
+    monkeypatch.setattr(near_dedup, "split_by_keys", counted)
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["doc_id"] for r in left) == [0, 2, *range(4, 300)]
+    assert len(sent) == 2 and all(likely < 10 and likely + others == 300 for likely, others in sent)
+
+
+def test_rows_are_split_by_keys_without_losing_any(spark):
+    rows = spark.createDataFrame([(k, "x") for k in (None, -5, 0, 7, 7, 1 << 40)], "id long, key_at string")
+    found, others = split_by_keys(rows, "id", spark.createDataFrame([(7,), (-5,), (7,)], "k long"))
+    assert sorted(r["id"] for r in found.collect()) == [-5, 7, 7] and found.columns == rows.columns
+    assert Counter(r["id"] for r in others.collect()) == Counter([None, 0, 1 << 40])
+
+
 def test_rows_that_share_an_id_leave_the_smallest_text(spark):
     rows = [(1, "c d"), (1, "a b"), (2, "e f"), (3, "e f"), (None, "a b"), (None, "a b"), (4, None), (4, "g h")]
     left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()

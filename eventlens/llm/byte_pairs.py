@@ -24,6 +24,7 @@ from eventlens.session import saved
 #: How texts are cut into words before merging.  White space means all of Unicode's.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
          r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
+WORD_END = "a1"  # in no word, since none has a digit behind a letter
 OFFSET = 256  # ranks up to 55,039 stay below the surrogates
 MARK = "\ue000"  # starts an entry of the rank map, and stands for a word still to be folded
 SLOTS = 1 << 17
@@ -71,7 +72,7 @@ def _union(table: Column, tokens: Column, at: Column) -> Column:
 def word_folder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     """An expression that turns a word into its tokens, one character each.
 
-    Beside the tokens, the fold keeps what each two neighbours would form.  A merge changes only
+    Beside the tokens, the fold keeps what each two neighbours would form, and the lowest of these.  A merge changes only
     the two pairs around it, so only those are looked up again.  A word stands between two
     spaces meanwhile, which form nothing with any token.
     """
@@ -80,11 +81,11 @@ def word_folder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     latin = "".join(map(chr, range(256)))
 
     def state(tokens: Column, unions: Column) -> Column:
-        return F.struct(tokens.alias("tokens"), unions.alias("unions"))
+        return _let(unions, lambda u: F.struct(tokens.alias("tokens"), u.alias("unions"), F.array_min(F.split(u, "")).alias("lowest")))
 
-    def merge(table: Column, s: Column, lowest: Column) -> Column:
-        return _let(F.position(lowest, s["unions"]), lambda at: _let(
-            F.overlay(s["tokens"], lowest, at, F.lit(2)), lambda tokens: state(tokens, F.overlay(
+    def merge(table: Column, s: Column) -> Column:
+        return _let(F.position(s["lowest"], s["unions"]), lambda at: _let(
+            F.overlay(s["tokens"], s["lowest"], at, F.lit(2)), lambda tokens: state(tokens, F.overlay(
                 s["unions"], F.concat(_union(table, tokens, at - 1), _union(table, tokens, at)), at - 1, F.lit(3)))))
 
     def folded(table: Column, word: Column) -> Column:
@@ -92,9 +93,8 @@ def word_folder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
         first = _let(start, lambda tokens: state(tokens, F.array_join(F.transform(
             F.sequence(F.lit(1), F.length(tokens) - 1), lambda at: _union(table, tokens, at)), "")))
         turns = F.sequence(F.lit(1), F.greatest(F.octet_length(word) - 1, F.lit(1)))
-        return F.aggregate(turns, first, lambda s, _: _let(
-            F.array_min(F.split(s["unions"], "")), lambda lowest: F.when(lowest == MARK, s).otherwise(merge(table, s, lowest))),
-            lambda s: F.trim(s["tokens"]))
+        return F.aggregate(turns, first, lambda s, _: F.when(s["lowest"] == MARK, s).otherwise(merge(table, s)),
+                           lambda s: F.trim(s["tokens"]))
 
     # The map is named once, since every mention would be sent to the tasks as a copy of its own.
     return lambda word: _let(rank_map, lambda table: folded(table, word))
@@ -119,7 +119,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", m
     ``ids`` is replaced.  ``most_frequent`` only bounds what is kept at hand, not the result.
     """
     spark, fold = docs.sparkSession, word_folder(ranks)
-    cut = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORDS), F.lit(0))
+    whole = F.coalesce(F.col(text), F.lit(""))
+    cut = F.regexp_extract_all(whole, F.lit(WORDS), F.lit(0))
     words = saved(docs.select(F.explode(cut).alias("word")).groupBy("word").agg(F.count("*").alias("n")), "words")
     folded = _frequent_words(words, most_frequent).select("word", fold(F.col("word")).alias("tokens")).toArrow()
     known = spark.sparkContext.broadcast(dict(zip(*(folded.column(c).to_pylist() for c in ("word", "tokens")))))
@@ -128,7 +129,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", m
     def look_up(texts: pd.Series) -> pd.DataFrame:
         find, gap = known.value.get, MARK
         rows = []
-        for held in texts:
+        for marked in texts:
+            held = marked.split(WORD_END)[:-1]
             tokens = [find(word, gap) for word in held]
             rows.append(("".join(tokens), [word for word, found in zip(held, tokens) if found is gap]))
         return pd.DataFrame(rows, columns=["tokens", "rest"])
@@ -137,14 +139,16 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", m
     gaps = F.concat(F.transform(f"{found}.rest", fold), F.array(F.lit("")))
     tokens = F.array_join(F.zip_with(F.split(f"{found}.tokens", MARK), gaps, lambda a, b: F.concat(a, b)), "")
     one_by_one = _let(tokens, lambda t: F.slice(F.split(t, ""), F.lit(1), F.length(t)))
-    return docs.withColumn(found, look_up(cut)).withColumn("ids", F.transform(one_by_one, lambda t: F.ascii(t) - OFFSET)).drop(found)
+    # One string travels to Python much faster than an array of its words.
+    marked = F.regexp_replace(whole, F.lit(WORDS), F.lit(f"$0{WORD_END}"))
+    return docs.withColumn(found, look_up(marked)).withColumn("ids", F.transform(one_by_one, lambda t: F.ascii(t) - OFFSET)).drop(found)
 
 
 def decode_ids(ids: str | Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that an array of token ids stands for; unknown ids give null."""
-    pieces = [""] * (max(ranks.values()) + 1)
+    pieces = ["?"] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         pieces[rank] = token.hex()
     table = F.split(F.lit(" ".join(pieces)), " ")
-    found = F.transform(ids, lambda i: F.nullif(F.get(table, i), F.lit("")))
+    found = F.transform(ids, lambda i: F.get(table, i))
     return F.unhex(F.array_join(found, "", "?"))  # no hexadecimal digit, so the whole becomes null

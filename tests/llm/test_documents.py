@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.llm import near_dedup
-from eventlens.llm.byte_pairs import decode_ids, encode_texts, read_ranks
+from eventlens.llm.byte_pairs import WORD_END, decode_ids, encode_texts, read_ranks
 from eventlens.llm.components import components
 from eventlens.llm.fingerprints import containment, fingerprint, fingerprint_texts, likeness
 from eventlens.llm.key_bits import split_by_keys
@@ -307,6 +307,16 @@ def test_byte_pairs_of_repeated_letters_and_unknown_ids(spark):
     assert odd[0][0] is None and bytes(odd[1][0]) == b""
 
 
+def test_byte_pairs_of_texts_that_hold_the_end_mark(spark):
+    tiktoken = pytest.importorskip("tiktoken")
+    ranks = read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    plain = tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    texts = [WORD_END * 3, f"a{WORD_END}1 {WORD_END}", f"1{WORD_END[::-1]}", f"$0{WORD_END}\n a  1"]
+    rows = encode_texts(spark.createDataFrame([(t,) for t in texts], "text string"), ranks).collect()
+    assert [r["ids"] for r in rows] == [plain.encode_ordinary(r["text"]) for r in rows] and len(rows) == 4
+
+
 def test_packing(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = pack_sequences(token_pieces(docs, path, 512), 512, order=("doc_id", "piece"), islands=2, epochs=2).collect()
